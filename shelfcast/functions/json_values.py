@@ -25,8 +25,8 @@ def object_type(*fields: str) -> str:
 def parse_object(text: Column, data_type: str) -> Column:
     """Text that is exactly one JSON object, as the struct `data_type`; else null.
 
-    Parts of the object that don't fit their type are null, and so is a bare NaN, which is how Python
-    clients write a missing number.
+    Parts of the object that don't fit their type are null, and so is a bare NaN, which is how
+    Python clients write a missing number.
     """
     cleaned = F.when(text.contains("NaN"), F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null"))
     # The parser stops after the first value and ignores the rest. To notice trailing text, it is

@@ -75,7 +75,9 @@ class ModelSearch:
         self.folds = {fold: TrainingData(panel, day, horizon) for fold, day in cutoffs.items()}
         self.forecasts = StoredTable(self.spark, folder, ["model_name"])
 
-    def run(self, candidates: Sequence[str], time_limit: dt.timedelta, patience: int) -> list[Entry]:
+    def run(
+        self, candidates: Sequence[str], time_limit: dt.timedelta, patience: int
+    ) -> list[Entry]:
         """Try the candidates in order, and then their ensemble.
 
         Once every family has had its turn, no further candidate is started after `time_limit`, or

@@ -108,7 +108,9 @@ class SelectionStep:
     weight: float
 
 
-def select_members(products: ErrorProducts, n_steps: int = N_SELECTION_STEPS) -> list[SelectionStep]:
+def select_members(
+    products: ErrorProducts, n_steps: int = N_SELECTION_STEPS
+) -> list[SelectionStep]:
     """Grow an ensemble by adding, with repeats, the model that lowers its error most.
 
     This is the ensemble selection of Caruana et al. (2004). Near ties go to the first name.

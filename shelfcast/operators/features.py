@@ -9,7 +9,7 @@ take some 700 steps per row. They are computed from running totals and short fra
 combination of blocks costs one shuffle, one sort and two window passes.
 """
 
-import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
@@ -21,6 +21,7 @@ from shelfcast.defaults import HORIZON
 from shelfcast.functions.dates import calendar_parts
 from shelfcast.functions.numeric import revenue, snap_to_zero
 from shelfcast.operators.panel import fill_events
+from shelfcast.operators.series import by_series, series_so_far
 
 # The number of demand lags, and the window lengths in rows.
 N_LAGS = 3
@@ -29,13 +30,7 @@ PRICE_WINDOWS = (7, 30)
 PRICE_HISTORY = 365
 REVENUE_WINDOW = 28
 
-
-def by_series() -> WindowSpec:
-    return Window.partitionBy("id").orderBy("date")
-
-
-def series_so_far() -> WindowSpec:
-    return by_series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+_ORDER = "_order"
 
 
 def lookback(horizon: int = HORIZON) -> int:
@@ -58,57 +53,74 @@ class FeatureBlock:
             self.second_pass | other.second_pass,
         )
 
-    def add_to(self, panel: DataFrame) -> DataFrame:
-        for columns in filter(None, (self.first_pass, self.second_pass, self.features)):
+    def add_to(self, panel: DataFrame, order_by: str = "date") -> DataFrame:
+        """Add the features, taking each series' rows in the order of the column `order_by`."""
+        steps = ({_ORDER: F.col(order_by)}, self.first_pass, self.second_pass, self.features)
+        for columns in filter(None, steps):
             panel = panel.withColumns(columns)
-        return panel.drop(*self.first_pass, *self.second_pass)
+        return panel.drop(_ORDER, *self.first_pass, *self.second_pass)
+
+
+def _lag(value: Column | str, offset: int, default: int | None = None) -> Column:
+    return F.lag(value, offset, default).over(by_series(_ORDER))
 
 
 def _frame(size: int, back: int) -> WindowSpec:
     """The `size` rows that end `back` rows before the current one."""
-    return by_series().rowsBetween(-(back + size - 1), -back)
+    return by_series(_ORDER).rowsBetween(-(back + size - 1), -back)
 
 
-def _frame_total(running: str, size: int, back: int) -> Column:
-    """A total over `_frame(size, back)`, as the difference of two running totals."""
-    at_end = F.lag(running, back, 0).over(by_series()) if back else F.col(running)
-    return at_end - F.lag(running, back + size, 0).over(by_series())
+def _over_full_frame(statistic: Callable, value: Column, size: int, back: int) -> Column:
+    """A statistic of a short frame, null unless every row of the frame has a value."""
+    frame = _frame(size, back)
+    return F.when(F.count(value).over(frame) == size, statistic(value).over(frame))
 
 
-def _high(value: Column, bits: int) -> Column:
-    return F.shiftright(value, bits)
+def _running_total(value: Column) -> Column:
+    """The sum so far. Never being null keeps the generated code small enough to be compiled."""
+    return F.coalesce(F.sum(value).over(series_so_far(_ORDER)), F.lit(0))
 
 
-def _low(value: Column, bits: int) -> Column:
-    return value.bitwiseAND((1 << bits) - 1)
+def _frame_total(running: str, size: int, back: int) -> Column:
+    """A total over `_frame(size, back)`, as the difference of two running totals."""
+    return _lag(running, back, default=0) - _lag(running, back + size, default=0)
+
+
+def _split_bits(value: Column, bits: int) -> tuple[Column, Column]:
+    """An integer's high part and its lowest `bits`."""
+    return F.shiftright(value, bits), value.bitwiseAND((1 << bits) - 1)
 
 
 def _exact_deviation(size: int, total: Column, squares_high: Column, squares_low: Column) -> Column:
     """The sample standard deviation of `size` integers, from their sum and their sum of squares.
 
-    n * sum(x^2) - sum(x)^2 can need 80 bits, and in doubles it would cancel badly. It is computed
-    in a high and a low word instead, so that it is exact for any integers and 0 for equal ones.
+    n * sum(x^2) - sum(x)^2 can need 80 bits, and in doubles it would cancel badly. So the high and
+    the low bits are subtracted separately, which is exact for any integers and 0 for equal ones.
     """
-    upper, lower = _high(total, 16), _low(total, 16)
-    low = squares_low * size - F.shiftleft(upper * lower, 17) - lower * lower
-    high = squares_high * size - upper * upper + _high(low, 32)
-    return F.sqrt((high * 2.0**32 + _low(low, 32)) / (size * (size - 1)))
+    upper, lower = _split_bits(total, 16)
+    high, low = squares_high * size - upper * upper, squares_low * size - lower * lower
+    spread = (high * 2.0**15 - upper * lower) * 2.0**17 + low
+    return F.sqrt(spread / (size * (size - 1)))
 
 
 def demand_lags(horizon: int = HORIZON) -> FeatureBlock:
     """`lag_t<N>`: the demand one horizon earlier, and one and two rows before that."""
     offsets = range(horizon, horizon + N_LAGS)
-    return FeatureBlock({f"lag_t{n}": F.lag("demand", n).over(by_series()) for n in offsets})
+    return FeatureBlock(
+        second_pass={f"_lag_t{n}": _lag("demand", n) for n in offsets},
+        features={f"lag_t{n}": F.col(f"_lag_t{n}") for n in offsets},
+    )
 
 
 def rolling_demand(horizon: int = HORIZON) -> FeatureBlock:
     """`rolling_mean_t<N>` and `rolling_std_t<N>` of the N demands that end one horizon earlier."""
-    units = F.coalesce(F.col("demand").cast("long"), F.lit(0))
+    units = F.col("demand").cast("long")
+    squares_high, squares_low = _split_bits(units * units, 32)
     running = {
-        "_n_demands": F.count("demand").over(series_so_far()),
-        "_units": F.sum(units).over(series_so_far()),
-        "_squares_high": F.sum(_high(units * units, 32)).over(series_so_far()),
-        "_squares_low": F.sum(_low(units * units, 32)).over(series_so_far()),
+        "_n_demands": F.count(units).over(series_so_far(_ORDER)),
+        "_units": _running_total(units),
+        "_squares_high": _running_total(squares_high),
+        "_squares_low": _running_total(squares_low),
     }
     totals, features = {}, {}
     for size in DEMAND_WINDOWS:
@@ -127,30 +139,28 @@ def price_movements() -> FeatureBlock:
     """
     price = F.col("sell_price")
     # The year's maximum is the greatest of a few short maxima that together cover the year.
-    span = math.isqrt(PRICE_HISTORY)
+    span = max(PRICE_WINDOWS)
     last_offset = PRICE_HISTORY - span + 1
     offsets = [*range(1, last_offset, span), last_offset]
-    highest = F.greatest(*(F.lag("_span_max", offset).over(by_series()) for offset in offsets))
-
-    def if_priced(size: int, back: int, value: Column) -> Column:
-        return F.when(_frame_total("_n_prices", size, back) == size, value)
+    highest = F.greatest(*(_lag("_span_max", offset) for offset in offsets))
+    year_is_priced = _frame_total("_n_prices", PRICE_HISTORY, 1) == PRICE_HISTORY
+    deviations = {
+        f"_price_std_t{size}": _over_full_frame(F.stddev_samp, price, size, 0)
+        for size in PRICE_WINDOWS
+    }
 
     def cut_from(earlier: str) -> Column:
         return F.try_divide(F.col(earlier) - price, F.col(earlier))
 
-    deviations = {
-        f"_price_std_t{size}": if_priced(size, 0, F.stddev_samp(price).over(_frame(size, 0)))
-        for size in PRICE_WINDOWS
-    }
     return FeatureBlock(
         first_pass={
-            "_n_prices": F.count(price).over(series_so_far()),
+            "_n_prices": F.count(price).over(series_so_far(_ORDER)),
             "_span_max": F.max(price).over(_frame(span, 0)),
+            **deviations,
         },
         second_pass={
-            "_previous_price": F.lag(price).over(by_series()),
-            "_highest_price": if_priced(PRICE_HISTORY, 1, highest),
-            **deviations,
+            "_previous_price": _lag(price, 1),
+            "_highest_price": F.when(year_is_priced, highest),
         },
         features={
             "price_change_t1": cut_from("_previous_price"),
@@ -169,22 +179,18 @@ def lagged_revenue(horizon: int = HORIZON) -> FeatureBlock:
 
     In `lag_revenue_t1` the 1 counts horizons, not rows.
     """
-    frame = _frame(REVENUE_WINDOW, horizon)
-    complete = F.col("_n_window_revenues") == REVENUE_WINDOW
+    earned = F.col("_revenue")
     return FeatureBlock(
-        first_pass={"_n_revenues": F.count(revenue()).over(series_so_far()), "_revenue": revenue()},
+        first_pass={"_revenue": revenue()},
         second_pass={
-            "_n_window_revenues": _frame_total("_n_revenues", REVENUE_WINDOW, horizon),
-            "_lagged_revenue": F.lag("_revenue", horizon).over(by_series()),
-            "_revenue_std": F.stddev_samp("_revenue").over(frame),
-            "_revenue_mean": F.avg("_revenue").over(frame),
+            "_lagged_revenue": _lag(earned, horizon),
+            "_revenue_std": _over_full_frame(F.stddev_samp, earned, REVENUE_WINDOW, horizon),
+            "_revenue_mean": _over_full_frame(F.avg, earned, REVENUE_WINDOW, horizon),
         },
         features={
             "lag_revenue_t1": F.col("_lagged_revenue"),
-            f"rolling_revenue_std_t{REVENUE_WINDOW}": F.when(complete, F.col("_revenue_std")),
-            f"rolling_revenue_mean_t{REVENUE_WINDOW}": F.when(
-                complete, snap_to_zero(F.col("_revenue_mean"))
-            ),
+            f"rolling_revenue_std_t{REVENUE_WINDOW}": F.col("_revenue_std"),
+            f"rolling_revenue_mean_t{REVENUE_WINDOW}": snap_to_zero(F.col("_revenue_mean")),
         },
     )
 
@@ -195,20 +201,36 @@ def history_features(horizon: int = HORIZON) -> FeatureBlock:
     return demand | price_movements() | lagged_revenue(horizon)
 
 
-def with_all_features(panel: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """The panel with its events filled and every feature added, incomplete rows included."""
+def all_features(horizon: int = HORIZON) -> FeatureBlock:
     demand = demand_lags(horizon) | rolling_demand(horizon)
-    block = demand | price_movements() | date_parts() | lagged_revenue(horizon)
-    return block.add_to(fill_events(panel))
+    return demand | price_movements() | date_parts() | lagged_revenue(horizon)
+
+
+def _has_price_history() -> Column:
+    return F.isnotnull("price_change_t1") & F.isnotnull(f"price_change_t{PRICE_HISTORY}")
+
+
+def _has_demand_history() -> Column:
+    return F.isnotnull("demand") & F.isnotnull(f"rolling_mean_t{max(DEMAND_WINDOWS)}")
+
+
+def _is_complete(panel: DataFrame) -> Column:
+    """Whether a row of the panel with all features added holds no null.
+
+    The longest windows contain the others, so they alone decide. `dropna` would have Spark compute
+    every feature twice, and derive so many constraints that the planner can run out of memory.
+    """
+    deciding = (*panel.columns, f"rolling_revenue_mean_t{REVENUE_WINDOW}")
+    return reduce(and_, map(F.isnotnull, deciding), _has_price_history() & _has_demand_history())
 
 
 def feature_table(panel: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """The rows that models train on: all features, and no null anywhere."""
-    return with_all_features(panel, horizon).dropna()
+    return all_features(horizon).add_to(fill_events(panel)).where(_is_complete(panel))
 
 
-def complete_or_patched(rows: DataFrame, wanted: Column, horizon: int = HORIZON) -> DataFrame:
-    """The complete feature rows, and the `wanted` rows with stand-ins for their missing numbers.
+def complete_or_patched(panel: DataFrame, wanted: Column, horizon: int = HORIZON) -> DataFrame:
+    """The complete feature rows of a daily panel, and the `wanted` rows with their gaps patched.
 
     A row can be left out of training, but not out of a forecast. An unknown demand level becomes
     the nearest known one, at worst the series' mean; a deviation is then that of Poisson counts,
@@ -226,7 +248,7 @@ def complete_or_patched(rows: DataFrame, wanted: Column, horizon: int = HORIZON)
         f"rolling_revenue_mean_t{REVENUE_WINDOW}": level * price,
         f"rolling_revenue_std_t{REVENUE_WINDOW}": deviation * price,
     }
-    is_complete = reduce(and_, map(F.isnotnull, rows.columns))
+    rows = all_features(horizon).add_to(fill_events(panel), order_by="day_no")
     return (
         rows.withColumns(
             {
@@ -235,7 +257,7 @@ def complete_or_patched(rows: DataFrame, wanted: Column, horizon: int = HORIZON)
                 "listed_price": F.col("sell_price"),
             }
         )
-        .where(is_complete | wanted)
+        .where(_is_complete(panel) | wanted)
         .withColumns({name: F.coalesce(name, value) for name, value in stand_ins.items()})
         .fillna(0, [name for name in rows.columns if name != "demand"])
         .drop("_level", "_price")
@@ -244,18 +266,15 @@ def complete_or_patched(rows: DataFrame, wanted: Column, horizon: int = HORIZON)
 
 def row_loss(panel: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Per series, how many rows `feature_table` keeps and how many it drops for which reason."""
-    longest = max(DEMAND_WINDOWS)
     position = FeatureBlock(
-        first_pass={"_row_no": F.row_number().over(by_series())},
+        first_pass={"_row_no": F.row_number().over(by_series(_ORDER))},
         features={"row_no": F.col("_row_no")},
     )
     rows = (position | price_movements() | rolling_demand(horizon)).add_to(panel)
-    price_gap = F.isnull("price_change_t1") | F.isnull(f"price_change_t{PRICE_HISTORY}")
-    demand_gap = F.isnull("demand") | F.isnull(f"rolling_mean_t{longest}")
     fate = (
         F.when(F.col("row_no") <= lookback(horizon), "warm_up")
-        .when(price_gap, "price")
-        .when(demand_gap, "demand")
+        .when(~_has_price_history(), "price")
+        .when(~_has_demand_history(), "demand")
         .otherwise("kept")
     )
     counts = [

@@ -25,12 +25,6 @@ def day_label(day_no: Column) -> Column:
     return F.concat(F.lit(DAY_PREFIX), day_no.cast("string"))
 
 
-def is_coming_day(wide: DataFrame, horizon: int) -> Column:
-    """Whether a panel row's `day` is one of the `horizon` days that follow the wide table."""
-    first = count_days(wide) + 1
-    return F.col("day").isin([f"{DAY_PREFIX}{day}" for day in range(first, first + horizon)])
-
-
 def day_cells(wide: DataFrame, days: range | None = None) -> Column:
     """A series' cells on `days`, by default all, as one array. Days still to come are null."""
     n_days = count_days(wide)
@@ -71,7 +65,7 @@ def _price_lists(prices: DataFrame, calendar_days: DataFrame) -> DataFrame:
 def daily_panel(
     wide: DataFrame, calendar: DataFrame, prices: DataFrame, days: range | None = None
 ) -> DataFrame:
-    """One row per series and day, with the day's calendar facts and the week's price.
+    """One row per series and `day_no`, with the day's calendar facts and the week's price.
 
     `days` are day numbers, by default those of the wide table. They may reach past it, which gives
     rows to forecast. Whatever the calendar or the prices lack is null, and no row is lost or
@@ -90,6 +84,7 @@ def daily_panel(
         .join(F.broadcast(calendar_days), "day_no", "left")
         .select(
             *ID_COLUMNS,
+            "day_no",
             day_label(F.col("day_no")).alias("day"),
             "demand",
             *_CALENDAR_FACTS,
@@ -119,7 +114,7 @@ def sample_panel(
         calendar,
         state_prices(prices, state, chosen),
     )
-    return panel.drop(*(name for name in SNAP_COLUMNS if name != f"snap_{state.lower()}"))
+    return panel.drop("day_no", *set(SNAP_COLUMNS) - {f"snap_{state.lower()}"})
 
 
 def state_prices(prices: DataFrame, state: str, items: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Scoring replies: `{"forecast": [...], "index": [...]}`, matched by position, or `{"error": ...}`."""
+"""Scoring replies: two parallel arrays `{"forecast": [...], "index": [...]}`, or an error."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def decode_replies(replies: DataFrame) -> DataFrame:
     """Replace every `body` by its forecast rows, numbered by `record_no` from 1.
 
     These have the `status` `ok`. An error reply gives one `error` row with its `message`, and any
-    other body one `malformed` row; both have the record number 0.
+    other body one `malformed` row; both have the record number 0. Empty arrays give no row.
     """
     json_values.allow_repeated_fields(replies.sparkSession)
     parsed, entry = F.col("_parsed"), F.col("_pair.index")
@@ -51,6 +51,7 @@ def decode_replies(replies: DataFrame) -> DataFrame:
         .withColumn("message", value_of_kind(parsed["error"], TEXT))
         .withColumn("status", status)
         .select(*kept, "status", "message", F.posexplode_outer(pairs).alias("_position", "_pair"))
+        .where(F.isnotnull("_position") | (F.col("status") != "ok"))
         .select(
             *kept,
             F.coalesce(F.col("_position") + 1, F.lit(0)).alias("record_no"),

@@ -9,10 +9,10 @@ from shelfcast.operators import conditioning
 from shelfcast.operators.categories import Vocabulary, sorted_codes
 from shelfcast.operators.panel import fill_events
 from shelfcast.operators.splits import up_to
-from shelfcast.plans.inputs import panel_cutoff
+from shelfcast.plans.inputs import panel_cutoff, read_panel, read_series
 from shelfcast.plans.reporting import report, set_aside
 from shelfcast.sources.stored import store
-from shelfcast.sources.tables import read_panel, read_table
+from shelfcast.sources.tables import read_table
 from shelfcast.sources.workspace import job_folder, materialize
 
 
@@ -35,13 +35,13 @@ def validate_training_series(
 
 def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete every series to one row per calendar day, so that row offsets mean days."""
-    panel = read_panel(spark, data_dir, "item_id", "store_id", "demand", "sell_price")
+    panel = read_series(spark, data_dir, "item_id", "store_id", "demand", "sell_price")
     return conditioning.fill_gaps(panel, carried=["item_id", "store_id"])
 
 
 def impute_series_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag missing demand and prices, then fill them without looking ahead."""
-    return conditioning.impute(read_panel(spark, data_dir, "demand", "sell_price"))
+    return conditioning.impute(read_series(spark, data_dir, "demand", "sell_price"))
 
 
 def drop_short_series(
@@ -53,7 +53,7 @@ def drop_short_series(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Remove the series with too little history to cross-validate on, and store a list of them."""
-    panel = read_panel(spark, data_dir, "demand")
+    panel = read_series(spark, data_dir, "demand")
     length = conditioning.history_length(panel_cutoff(spark, data_dir, horizon))
     series = materialize(panel.groupBy("id").agg(length.alias("n_history")))
     is_short = F.col("n_history") < min_history
@@ -68,7 +68,7 @@ def series_time_index(spark: SparkSession, data_dir: str) -> DataFrame:
     series = read_table(spark, data_dir, "demand_panel").select(*indexes).distinct()
     vocabulary = Vocabulary(materialize(sorted_codes(series, list(indexes))))
     positions = {"time_index": conditioning.time_index(), **year_positions(F.col("date"))}
-    panel = read_panel(spark, data_dir, *indexes).withColumns(positions)
+    panel = read_series(spark, data_dir, *indexes).withColumns(positions)
     return vocabulary.encode(panel, indexes).select("id", "date", *indexes.values(), *positions)
 
 
@@ -106,7 +106,7 @@ def condition_series(
 ) -> DataFrame:
     """Run the whole chain: drop short series, fill gaps, flag and impute, then index and encode."""
     cutoff = panel_cutoff(spark, data_dir, horizon)
-    panel = read_panel(spark, data_dir, "demand", "sell_price", "event_type_1")
+    panel = read_series(spark, data_dir, "demand", "sell_price", "event_type_1")
     repaired = conditioning.repair(conditioning.drop_short(panel, cutoff, min_history))
     positions = {"time_index": conditioning.time_index(), "day_of_week": F.weekday("date")}
     repaired = materialize(repaired.withColumns(positions))

@@ -9,10 +9,10 @@ from shelfcast.functions.numeric import sum_or_zero
 from shelfcast.operators import splits
 from shelfcast.operators.features import feature_table
 from shelfcast.operators.panel import fill_events
-from shelfcast.plans.inputs import panel_cutoff
+from shelfcast.plans.inputs import panel_cutoff, read_panel, read_series
 from shelfcast.plans.reporting import report
 from shelfcast.sources.datasets import Dataset
-from shelfcast.sources.tables import read_panel, read_table
+from shelfcast.sources.tables import read_table
 from shelfcast.sources.workspace import job_folder, materialize
 
 # Days between the last training day and the first day forecast, left to planners.
@@ -35,7 +35,7 @@ def publish_feature_sets(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish the feature table as the CSV sets full, train and test, and summarise the files."""
-    features = materialize(feature_table(read_panel(spark, data_dir), horizon))
+    features = materialize(feature_table(read_series(spark, data_dir), horizon))
     part = splits.set_name(splits.last_training_day(features, horizon + gap))
     report("feature sets", splits.set_bounds(features.withColumn("set_name", part), ["set_name"]))
     dataset = Dataset(spark, f"{job_folder(spark, output_dir)}/feature_dataset")
@@ -66,7 +66,8 @@ def split_bounds(
 ) -> DataFrame:
     """Give the first and last day of every set that `split_with_gap` makes."""
     dates = materialize(read_table(spark, data_dir, "demand_panel").select("date").distinct())
-    return splits.set_bounds(dates.withColumns(splits.gap_split(dates, horizon, gap)), _SPLIT_LABELS)
+    labels = splits.gap_split(dates, horizon, gap)
+    return splits.set_bounds(dates.withColumns(labels), _SPLIT_LABELS)
 
 
 def split_with_gap(

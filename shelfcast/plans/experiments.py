@@ -119,7 +119,7 @@ def register_best_models(
 
 
 def choose_model_to_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each experiment's better model: its best tuned or its best automatically selected one."""
+    """Pick the better of each experiment's best tuned and best automatically selected model."""
     kinds = (runs.TUNING, runs.AUTOMATIC)
     kind = F.col("search_kind")
     scored = runs.scored_runs(*_read_log(spark, data_dir)).where(kind.isin(*kinds))

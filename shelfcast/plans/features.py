@@ -1,12 +1,14 @@
 """Jobs that build model features."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.defaults import HORIZON
 from shelfcast.operators import features
-from shelfcast.operators.panel import count_days, daily_panel, is_coming_day
+from shelfcast.operators.panel import count_days, daily_panel
+from shelfcast.plans.inputs import read_panel, read_series
 from shelfcast.sources.stored import store
-from shelfcast.sources.tables import read_panel, read_raw_sources
+from shelfcast.sources.tables import read_raw_sources
 from shelfcast.sources.workspace import job_folder
 
 
@@ -14,26 +16,26 @@ def build_feature_table(
     spark: SparkSession, data_dir: str, *, horizon: int = HORIZON, output_dir: str | None = None
 ) -> DataFrame:
     """Store the model-ready table: the panel with all features, without incomplete rows."""
-    table = features.feature_table(read_panel(spark, data_dir), horizon)
+    table = features.feature_table(read_series(spark, data_dir), horizon)
     return store(table, f"{job_folder(spark, output_dir)}/feature_table")
 
 
 def demand_lag_features(spark: SparkSession, data_dir: str, *, horizon: int = HORIZON) -> DataFrame:
     """Give each series day its demand one horizon earlier, and one and two rows before that."""
-    return features.demand_lags(horizon).add_to(read_panel(spark, data_dir, "demand"))
+    return features.demand_lags(horizon).add_to(read_series(spark, data_dir, "demand"))
 
 
 def demand_rolling_stats(
     spark: SparkSession, data_dir: str, *, horizon: int = HORIZON
 ) -> DataFrame:
     """Give each series day the mean and deviation of demand in four windows, a horizon earlier."""
-    panel = read_panel(spark, data_dir, "demand")
+    panel = read_series(spark, data_dir, "demand")
     return features.rolling_demand(horizon).add_to(panel).drop("demand")
 
 
 def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each day's price against the previous one and the year's highest, with volatility."""
-    return features.price_movements().add_to(read_panel(spark, data_dir, "sell_price"))
+    return features.price_movements().add_to(read_series(spark, data_dir, "sell_price"))
 
 
 def date_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +45,13 @@ def date_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_features(spark: SparkSession, data_dir: str, *, horizon: int = HORIZON) -> DataFrame:
     """Give each series day its revenue one horizon earlier, with its mean and deviation."""
-    panel = read_panel(spark, data_dir, "demand", "sell_price")
+    panel = read_series(spark, data_dir, "demand", "sell_price")
     return features.lagged_revenue(horizon).add_to(panel).drop("demand", "sell_price")
 
 
 def feature_row_loss(spark: SparkSession, data_dir: str, *, horizon: int = HORIZON) -> DataFrame:
     """Explain per series how many rows the feature table drops as incomplete, and why."""
-    return features.row_loss(read_panel(spark, data_dir, "demand", "sell_price"), horizon)
+    return features.row_loss(read_series(spark, data_dir, "demand", "sell_price"), horizon)
 
 
 def next_horizon_features(
@@ -64,7 +66,7 @@ def next_horizon_features(
     days = range(max(first - features.lookback(horizon), 1), first + horizon)
     block = features.history_features(horizon)
     return (
-        block.add_to(daily_panel(*sources, days))
-        .where(is_coming_day(sources.sales_wide, horizon))
+        block.add_to(daily_panel(*sources, days), order_by="day_no")
+        .where(F.col("day_no") >= first)
         .select("id", "day", "date", "sell_price", *block.features)
     )

@@ -8,10 +8,11 @@ from shelfcast.functions.numeric import sum_or_zero
 from shelfcast.operators import csv_lines, feed
 from shelfcast.operators.features import history_features
 from shelfcast.operators.splits import date_span
+from shelfcast.plans.inputs import read_panel, read_series
 from shelfcast.plans.reporting import set_aside
 from shelfcast.sources.schemas import DEMAND_PANEL
 from shelfcast.sources.stored import StoredTable, store
-from shelfcast.sources.tables import read_panel, read_table
+from shelfcast.sources.tables import read_table
 from shelfcast.sources.workspace import job_folder, materialize
 
 
@@ -116,8 +117,8 @@ def refresh_demand_features(
     block = history_features(horizon)
     table = StoredTable(spark, f"{folder}/demand_features", [feed.MONTH])
     if not table.exists():
-        panel = feed.with_month(feed.as_counts(read_panel(spark, data_dir, "demand", "sell_price")))
-        table.overwrite(block.add_to(panel).hint("rebalance", feed.MONTH))
+        features = block.add_to(read_series(spark, data_dir, "demand", "sell_price"))
+        table.overwrite(feed.with_month(feed.as_counts(features)).hint("rebalance", feed.MONTH))
     stored = table.read()
     winners = materialize(feed.settle(_read_feed(spark, data_dir, folder), stored))
     refreshed = materialize(feed.refreshed_features(winners, stored, horizon))

@@ -1,13 +1,29 @@
-"""Inputs that several jobs derive from the source tables in the same way."""
+"""The views of the demand panel that jobs start from."""
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators.series import as_series
 from shelfcast.operators.splits import last_training_day
 from shelfcast.sources.tables import read_table
 
 
+def _stored_panel(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    panel = read_table(spark, data_dir, "demand_panel")
+    return panel.select(*dict.fromkeys(("id", "date", *columns))) if columns else panel
+
+
+def read_panel(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """One row per `id` and `date`, with `columns` or else all. Filters on it reach the scan."""
+    return _stored_panel(spark, data_dir, *columns).distinct()
+
+
+def read_series(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The rows of `read_panel`, laid out so that work on whole series needs no further shuffle."""
+    return as_series(_stored_panel(spark, data_dir, *columns))
+
+
 def panel_cutoff(spark: SparkSession, data_dir: str, held_out_days: int = 0) -> dt.date:
     """The last day before the panel's final `held_out_days`. Only the date column is read."""
-    return last_training_day(read_table(spark, data_dir, "demand_panel"), held_out_days)
+    return last_training_day(_stored_panel(spark, data_dir), held_out_days)

@@ -8,9 +8,9 @@ from shelfcast.operators.panel import fill_events
 from shelfcast.operators.replies import decode_replies
 from shelfcast.operators.requests import check_requests, encode_requests, request_records
 from shelfcast.operators.splits import after
-from shelfcast.plans.inputs import panel_cutoff
+from shelfcast.plans.inputs import panel_cutoff, read_panel
 from shelfcast.sources.stored import store
-from shelfcast.sources.tables import read_panel, read_requests, read_table
+from shelfcast.sources.tables import read_requests, read_table
 from shelfcast.sources.workspace import job_folder, materialize
 
 

@@ -48,7 +48,7 @@ def prepare_full_panel(
         if expected and written.get["n_rows"] != expected:
             raise ValueError(f"the panel has {written.get['n_rows']} rows instead of {expected}")
 
-    panel = daily_panel(*sources).observe(written, F.count("*").alias("n_rows"))
+    panel = daily_panel(*sources).drop("day_no").observe(written, F.count("*").alias("n_rows"))
     table = StoredTable(spark, f"{job_folder(spark, output_dir)}/full_panel")
     return table.overwrite(panel, before_commit=check_row_count).read()
 

@@ -12,14 +12,14 @@ from shelfcast.functions.numeric import snap_to_zero
 from shelfcast.models import additive, arima, baselines
 from shelfcast.models.baselines import coming_days
 from shelfcast.operators import splits
-from shelfcast.plans.inputs import panel_cutoff
+from shelfcast.plans.inputs import panel_cutoff, read_panel, read_series
 from shelfcast.sources.stored import store
-from shelfcast.sources.tables import read_panel, read_table
+from shelfcast.sources.tables import read_table
 from shelfcast.sources.workspace import job_folder
 
 
-def _read_steps(spark: SparkSession, data_dir: str, origin: dt.date, *columns: str) -> DataFrame:
-    return read_panel(spark, data_dir, "demand", *columns).withColumn("step", days_since(origin))
+def _history(panel: DataFrame, origin: dt.date) -> DataFrame:
+    return panel.where(splits.up_to(origin)).withColumn("step", days_since(origin))
 
 
 def seasonal_naive_forecast(
@@ -45,7 +45,7 @@ def moving_average_forecast(
     n_rows: int = baselines.MOVING_AVERAGE_ROWS,
 ) -> DataFrame:
     """Forecast every series' coming days by the mean of its latest known demands."""
-    means = baselines.fit_moving_average(read_panel(spark, data_dir, "demand"), n_rows=n_rows)
+    means = baselines.fit_moving_average(read_series(spark, data_dir, "demand"), n_rows=n_rows)
     days = coming_days(means, panel_cutoff(spark, data_dir), horizon)
     return days.select("id", "date", "n_used", F.col("level").alias("predicted"))
 
@@ -55,7 +55,7 @@ def linear_trend_forecast(
 ) -> DataFrame:
     """Fit a straight line to every series and extend it over the coming days."""
     origin = panel_cutoff(spark, data_dir)
-    lines = baselines.fit_linear_trend(_read_steps(spark, data_dir, origin))
+    lines = baselines.fit_linear_trend(_history(read_panel(spark, data_dir, "demand"), origin))
     return coming_days(lines, origin, horizon).select(
         "id", "date", "n_history", "slope", "intercept", baselines.linear_trend().alias("predicted")
     )
@@ -63,7 +63,7 @@ def linear_trend_forecast(
 
 def exponential_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth every series with its own best weight; the final level forecasts each coming day."""
-    fits = baselines.fit_exponential_smoothing(read_panel(spark, data_dir, "demand"))
+    fits = baselines.fit_exponential_smoothing(read_series(spark, data_dir, "demand"))
     predicted = snap_to_zero(F.col("level")).alias("predicted")
     return fits.select("id", "n_history", "alpha", "sse", predicted)
 
@@ -73,10 +73,9 @@ def arima_forecast(
 ) -> DataFrame:
     """Fit and store an ARIMA model for every series, and forecast the held-out days."""
     origin = panel_cutoff(spark, data_dir, horizon)
-    panel = _read_steps(spark, data_dir, origin)
-    models = arima.fit_arima(panel.where(splits.up_to(origin)), horizon)
+    models = arima.fit_arima(_history(read_series(spark, data_dir, "demand"), origin), horizon)
     models = store(models, f"{job_folder(spark, output_dir)}/arima_parameters")
-    actuals = panel.where(splits.after(origin)).drop("step")
+    actuals = read_panel(spark, data_dir, "demand").where(splits.after(origin))
     return (
         coming_days(models, origin, horizon)
         .select("id", "date", "n_history", "model_order", arima.arima().alias("predicted"))
@@ -88,17 +87,19 @@ def arima_forecast(
 def additive_seasonal_forecast(
     spark: SparkSession, data_dir: str, *, horizon: int = HORIZON, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit and store trend, seasons and events per series, and forecast the held-out days in parts."""
+    """Fit and store each series' trend, seasons and events; forecast the held-out days by them."""
     origin = panel_cutoff(spark, data_dir, horizon)
-    panel = _read_steps(spark, data_dir, origin, *additive.EVENT_NAMES)
-    models = additive.fit_additive(panel.where(splits.up_to(origin)))
+    columns = ("demand", *additive.EVENT_NAMES)
+    models = additive.fit_additive(_history(read_series(spark, data_dir, *columns), origin))
     models = store(
         models.where(F.col("n_history") >= MIN_HISTORY),
         f"{job_folder(spark, output_dir)}/additive_parameters",
     )
     parts = additive.components()
     return (
-        panel.where(splits.after(origin))
+        read_panel(spark, data_dir, *columns)
+        .where(splits.after(origin))
+        .withColumn("step", days_since(origin))
         .join(models, "id")
         .withColumns(parts)
         .select("id", "date", "demand", *parts, sum(map(F.col, parts)).alias("predicted"))
@@ -112,8 +113,8 @@ def baseline_cross_validation(
     panel = read_panel(spark, data_dir, "demand")
     cutoffs = splits.stepped_cutoffs(panel_cutoff(spark, data_dir, horizon), n_folds, horizon)
     keys = ["id", "fold"]
-    # Partitioned before the rows are copied into their folds, so that the copies never travel.
-    history = splits.fitting_rows(panel.repartition("id"), cutoffs)
+    # The rows are copied into their folds after the shuffle, so the copies never travel.
+    history = splits.fitting_rows(read_series(spark, data_dir, "demand"), cutoffs)
     methods = {
         "naive": F.col("latest"),
         "seasonal_naive": baselines.same_weekday()["demand"],

@@ -19,18 +19,14 @@ from shelfcast.operators.evaluation import regression_scores
 from shelfcast.operators.panel import fill_events
 from shelfcast.operators.replies import decode_replies
 from shelfcast.operators.requests import check_requests, encode_requests
-from shelfcast.plans.inputs import panel_cutoff
+from shelfcast.plans.deployment import SERVED_MODEL, Deployment
+from shelfcast.plans.inputs import panel_cutoff, read_panel
 from shelfcast.plans.reporting import report, set_aside
 from shelfcast.sources.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, schema_of
 from shelfcast.sources.stored import store
-from shelfcast.sources.tables import read_panel, read_requests, read_table, small_table
+from shelfcast.sources.tables import read_requests, read_table, small_table
 from shelfcast.sources.workspace import job_folder, materialize
 
-SERVED_MODEL = "demand-forecaster"
-
-# What is trained when no registered version is asked for.
-DEFAULT_CANDIDATE = "weekly_profile"
-
 _LEADERBOARD = schema_of(
     family=TEXT,
     fold=INT,
@@ -45,24 +41,6 @@ _LEADERBOARD = schema_of(
 )
 
 
-def deploy_model(
-    registry: ModelRegistry,
-    data_dir: str,
-    name: str,
-    version: int | None,
-    candidate: str = DEFAULT_CANDIDATE,
-    held_out_days: int = 0,
-) -> ServedModel:
-    """Load a registered version. Without one, train `candidate` on the panel and register it first."""
-    spark = registry.spark
-    if version is None:
-        origin = panel_cutoff(spark, data_dir, held_out_days)
-        panel = read_table(spark, data_dir, "demand_panel")
-        path = registry.save(ServedModel.train(panel, origin, {candidate: 1.0}))
-        version = registry.register(name, path, f"{candidate} trained up to {origin}")
-    return ServedModel.load(spark, registry.path_of(name, version))
-
-
 def select_forecast_model(
     spark: SparkSession,
     data_dir: str,
@@ -118,15 +96,12 @@ def forecast_and_evaluate(
     spark: SparkSession,
     data_dir: str,
     *,
-    model_name: str = SERVED_MODEL,
-    model_version: int | None = None,
-    candidate: str = DEFAULT_CANDIDATE,
+    deployment: Deployment = Deployment(),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Forecast the held-out days with a saved model; store them beside the actuals, with scores."""
     folder = job_folder(spark, output_dir)
-    registry = ModelRegistry(spark, folder)
-    model = deploy_model(registry, data_dir, model_name, model_version, candidate, HORIZON).forecaster
+    model = deployment.load(ModelRegistry(spark, folder), data_dir, HORIZON).forecaster
     held_out = read_panel(spark, data_dir).where(splits.after(model.origin, model.horizon))
     # The label travels under a name that no model reads, which keeps it with its row.
     predictions = model.predict(held_out.withColumnRenamed("demand", "withheld")).select(
@@ -136,8 +111,8 @@ def forecast_and_evaluate(
         "predicted",
     )
     predictions = store(predictions, f"{folder}/test_predictions")
-    scores = regression_scores(predictions.withColumn("model_name", F.lit(model_name)), ["model_name"])
-    report("test scores", store(scores, f"{folder}/test_scores"))
+    named = predictions.withColumn("model_name", F.lit(deployment.model_name))
+    report("test scores", store(regression_scores(named, ["model_name"]), f"{folder}/test_scores"))
     return predictions
 
 
@@ -145,14 +120,12 @@ def score_request_batch(
     spark: SparkSession,
     data_dir: str,
     *,
-    model_name: str = SERVED_MODEL,
-    model_version: int | None = None,
-    candidate: str = DEFAULT_CANDIDATE,
+    deployment: Deployment = Deployment(),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Answer every request with forecasts and their index, or with an error; store the replies."""
     folder = job_folder(spark, output_dir)
-    model = deploy_model(ModelRegistry(spark, folder), data_dir, model_name, model_version, candidate)
+    model = deployment.load(ModelRegistry(spark, folder), data_dir)
     checked = materialize(check_requests(read_requests(spark, data_dir)).drop("body"))
     store(scoring.known_actuals(checked), f"{folder}/known_actuals")
     answered = scoring.answer_requests(checked, model.forecast)
@@ -163,15 +136,12 @@ def scoring_round_trip(
     spark: SparkSession,
     data_dir: str,
     *,
-    model_name: str = SERVED_MODEL,
-    model_version: int | None = None,
-    candidate: str = DEFAULT_CANDIDATE,
+    deployment: Deployment = Deployment(),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Send the held-out rows through the scorer as JSON, and compare with direct forecasts."""
     folder = job_folder(spark, output_dir)
-    registry = ModelRegistry(spark, folder)
-    model = deploy_model(registry, data_dir, model_name, model_version, candidate, HORIZON)
+    model = deployment.load(ModelRegistry(spark, folder), data_dir, HORIZON)
     forecast = partial(model.forecast, accept_new_series=True)
     rows = read_panel(spark, data_dir).where(splits.after(model.forecaster.origin))
     rows = materialize(fill_events(rows).drop("day", "demand"))

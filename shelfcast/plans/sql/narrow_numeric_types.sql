@@ -5,7 +5,11 @@ WITH cells AS (
         value FOR name IN (wm_yr_wk, wday, month, year, snap_ca, snap_tx, snap_wi))
     UNION ALL
     SELECT 'sell_prices', name, value
-    FROM sell_prices UNPIVOT INCLUDE NULLS (value FOR name IN (wm_yr_wk, sell_price)))
+    FROM sell_prices UNPIVOT INCLUDE NULLS (value FOR name IN (wm_yr_wk, sell_price))),
+described AS (
+    SELECT 'sales_wide' AS table_name, * FROM (DESCRIBE sales_wide)
+    UNION ALL SELECT 'retail_calendar', * FROM (DESCRIBE retail_calendar)
+    UNION ALL SELECT 'sell_prices', * FROM (DESCRIBE sell_prices))
 SELECT table_name, column_name, min(value) AS min_value, max(value) AS max_value,
     CASE
         WHEN column_name = 'sell_price' THEN CASE
@@ -17,5 +21,6 @@ SELECT table_name, column_name, min(value) AS min_value, max(value) AS max_value
         WHEN min(value) > -2147483648 AND max(value) < 2147483647 THEN 'int32'
         ELSE 'int64'
     END AS narrow_type
-FROM cells
+FROM described LEFT JOIN cells USING (table_name, column_name)
+WHERE column_type IN ('INTEGER', 'BIGINT', 'DOUBLE')
 GROUP BY table_name, column_name

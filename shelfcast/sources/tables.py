@@ -68,19 +68,6 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests").select("request_id", "body").distinct()
 
 
-def read_panel(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The demand panel with one row per `id` and `date`; those two and `columns`, or all columns.
-
-    Rows of one series and day are copies. They collapse before they are shuffled, so however often
-    a row was delivered, a series reaches later steps with at most one row per calendar day. That
-    bound is what makes it safe to give a whole series to one task.
-    """
-    panel = read_table(spark, data_dir, "demand_panel")
-    if columns:
-        panel = panel.select(*dict.fromkeys(("id", "date", *columns)))
-    return panel.distinct()
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """A source table as a stream of its Parquet files."""
     # A file stream takes a folder or a pattern. The pattern also matches a table that is one file.

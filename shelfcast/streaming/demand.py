@@ -15,9 +15,10 @@ from shelfcast.functions import metrics
 from shelfcast.functions.dates import in_months
 from shelfcast.functions.numeric import sum_or_zero, total_revenue
 from shelfcast.operators import feed
+from shelfcast.plans.inputs import read_series
 from shelfcast.sources.schemas import DEMAND_FEED
 from shelfcast.sources.stored import StoredTable
-from shelfcast.sources.tables import read_panel, read_table, small_table, stream_table
+from shelfcast.sources.tables import read_table, small_table, stream_table
 from shelfcast.sources.workspace import job_folder, materialize
 from shelfcast.streaming.batches import Pace, process
 
@@ -27,7 +28,7 @@ _BUCKET = "bucket"
 def _follow_feed(
     spark: SparkSession, data_dir: str, folder: str, pace: Pace, apply: Callable[[DataFrame], None]
 ) -> None:
-    """Give `apply` each batch's latest row per series and day. Rows without keys are quarantined."""
+    """Give `apply` each batch's latest row per series and day; quarantine rows without keys."""
     quarantine = StoredTable(spark, f"{folder}/unkeyed_feed_rows", ["batch_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -35,7 +36,8 @@ def _follow_feed(
         quarantine.overwrite_partitions(unkeyed)
         apply(feed.latest_counts(batch))
 
-    process(stream_table(spark, data_dir, "demand_feed", pace.files_per_batch), handle, folder, pace)
+    stream = stream_table(spark, data_dir, "demand_feed", pace.files_per_batch)
+    process(stream, handle, folder, pace)
 
 
 def _no_counts(spark: SparkSession) -> DataFrame:
@@ -55,8 +57,9 @@ def _maintain_daily_summary(
 
     def apply(arrived: DataFrame) -> None:
         months = feed.merge_into(counts, feed.with_month(arrived))
+        rows = summarise(counts.read(months), months)
         # Whole months are replaced, which also removes a group that has lost its last row.
-        summary.overwrite_partitions(feed.with_month(summarise(counts.read(months), months)), months)
+        summary.overwrite_partitions(feed.with_month(rows), months)
 
     _follow_feed(spark, data_dir, folder, pace, apply)
     return summary.read().drop(feed.MONTH) if summary.exists() else summarise(_no_counts(spark), [])
@@ -148,7 +151,7 @@ def stream_demand_features(
         features.upsert(materialize(bucketed(feed.current_features(days, horizon))), ["id"])
 
     if not recent.exists():
-        history = feed.as_counts(read_panel(spark, data_dir, "demand"))
+        history = feed.as_counts(read_series(spark, data_dir, "demand"))
         recent.overwrite(bucketed(feed.recent_days(history)).hint("rebalance", _BUCKET))
     _follow_feed(spark, data_dir, folder, pace, apply)
     if not features.exists():

@@ -1,12 +1,14 @@
 """The scorer as a streaming job."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.tracking import ModelRegistry
 from shelfcast.operators import scoring
 from shelfcast.operators.requests import check_requests
-from shelfcast.plans.serving import DEFAULT_CANDIDATE, SERVED_MODEL, deploy_model
+from shelfcast.plans.deployment import Deployment
 from shelfcast.sources.schemas import SCORE_REQUESTS
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import small_table, stream_table
@@ -18,9 +20,7 @@ def stream_score_requests(
     spark: SparkSession,
     data_dir: str,
     *,
-    model_name: str = SERVED_MODEL,
-    model_version: int | None = None,
-    candidate: str = DEFAULT_CANDIDATE,
+    deployment: Deployment = Deployment(),
     pace: Pace = Pace(),
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -30,8 +30,8 @@ def stream_score_requests(
     is none. A repeat may come at any time, so the state keeps every request's id, and nothing else.
     """
     registry = ModelRegistry(spark, job_folder(spark, output_dir))
-    version = model_version or registry.latest_version(model_name)
-    model = deploy_model(registry, data_dir, model_name, version, candidate)
+    version = deployment.model_version or registry.latest_version(deployment.model_name)
+    model = replace(deployment, model_version=version).load(registry, data_dir)
     folder = f"{registry.folder}/streamed_replies"
     replies = StoredTable(spark, f"{folder}/replies", ["batch_id"])
 
@@ -44,5 +44,6 @@ def stream_score_requests(
 
     requests = stream_table(spark, data_dir, "score_requests", pace.files_per_batch)
     process(requests.drop("received_at").dropDuplicates(["request_id"]), handle, folder, pace)
-    answered = replies.read() if replies.exists() else answer(small_table(spark, [], SCORE_REQUESTS))
-    return scoring.answer_rows(answered)
+    if not replies.exists():
+        return scoring.answer_rows(answer(small_table(spark, [], SCORE_REQUESTS)))
+    return scoring.answer_rows(replies.read())

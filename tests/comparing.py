@@ -1,9 +1,11 @@
 """Comparing results with DuckDB statements and with each other."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -55,3 +57,28 @@ def assert_same_rows(
             pairs = zip(actual.to_pylist(), expected.to_pylist())
             first, second = next(pair for pair in pairs if pair[0][name] != pair[1][name])
             raise AssertionError(f"{name} differs: {first} is not {second}")
+
+
+def assert_rows(actual: DataFrame, expected: Iterable[dict], tolerance: float = 1e-9) -> None:
+    """Like `assert_same_rows`, against dicts. Missing keys are null and extra ones ignored."""
+    table = actual.toArrow()
+    nullable = pa.schema([field.with_nullable(True) for field in table.schema])
+    assert_same_rows(table, pa.Table.from_pylist(list(expected), schema=nullable), tolerance)
+
+
+def frame(rows: DataFrame | pa.Table) -> pd.DataFrame:
+    return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pandas()
+
+
+def rmse(predicted: pd.Series | float, actual: pd.Series) -> float:
+    """The root mean squared error over the known actuals."""
+    return float(np.sqrt(np.square(predicted - actual).mean()))
+
+
+def naive_rmse(data_dir: str, held_out: pd.DataFrame) -> float:
+    """The error of repeating each series' last known demand from before the held-out rows."""
+    statement = f"""
+        SELECT id, arg_max(demand, date) AS demand FROM demand_panel
+        WHERE date < '{held_out.date.min()}' GROUP BY id"""
+    last_known = frame(run_sql(data_dir, statement)).set_index("id").demand
+    return rmse(held_out.id.map(last_known).fillna(0), held_out.demand)
