@@ -3,14 +3,17 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, NumericType
 
+from shelfcast.functions.numeric import sum_or_zero
 from shelfcast.functions.text import csv_fields, is_decimal, is_integer, iso_date, parsed_once
 from shelfcast.operators.ordering import first_rows
+from shelfcast.operators.splits import date_span
 from shelfcast.sources.datasets import training_file_names
 from shelfcast.sources.schemas import DEMAND_PANEL
+from shelfcast.sources.workspace import materialize
 
 FILE_KEYS = ("folder", "file_name")
 _HEADER_LINE = 1
@@ -117,3 +120,25 @@ def choose_training_files(lines: DataFrame, round_no: int) -> DataFrame:
     name = F.col("file_name")
     found = (F.when(F.bool_or(name == wanted), wanted) for wanted in training_file_names(round_no))
     return lines.groupBy("folder").agg(F.coalesce(*found).alias("file_name"))
+
+
+def file_sizes(checked: DataFrame, horizon: int) -> DataFrame:
+    """Per file of checked lines: its rows, series and dates, and the rows of its last horizon."""
+    rows = materialize(checked.select(*FILE_KEYS, "id", "date"))
+    # Rejected lines have no date. Counting by day first leaves the window one row per day.
+    age = F.datediff(F.max("date").over(Window.partitionBy(*FILE_KEYS)), "date")
+    days = rows.groupBy(*FILE_KEYS, "date").count().withColumn("age", age)
+
+    def lines_where(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("count")))
+
+    sizes = days.groupBy(*FILE_KEYS).agg(
+        lines_where(F.isnotnull("date")).alias("n_rows"),
+        lines_where(F.isnull("date")).alias("n_rejected"),
+        *date_span(),
+        lines_where(F.col("age") < horizon).alias("n_validation"),
+    )
+    series = rows.groupBy(*FILE_KEYS).agg(F.count_distinct("id").alias("n_series"))
+    return sizes.join(series, list(FILE_KEYS)).select(
+        *FILE_KEYS, "n_rows", "n_rejected", "n_series", "first_date", "last_date", "n_validation"
+    )

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import HORIZON
 from shelfcast.functions.dates import month_key
-from shelfcast.operators.features import DEMAND_WINDOWS, history_features
+from shelfcast.operators.features import DEMAND_WINDOWS, history_features, lookback
 from shelfcast.operators.ordering import last_rows, top_rows
+from shelfcast.operators.series import by_series
 from shelfcast.sources.schemas import DEMAND_FEED
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.workspace import materialize
@@ -63,19 +64,24 @@ def merge_into(table: StoredTable, arrived: DataFrame, **also: Column) -> list[i
 def refreshed_features(winners: DataFrame, stored: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """The feature rows that `winners` can affect: each series from its earliest winning day on.
 
-    Features only look back, so earlier rows and series without a winner need no change.
+    Features only look back, so earlier rows and series without a winner need no change. Of those
+    earlier rows, only as many take part as the longest window reaches.
     """
     unchanged = (
         stored.select(*winners.columns)
         .join(winners.select("id").distinct(), "id", "left_semi")
         .join(winners, DAY_KEYS, "left_anti")
     )
-    history = winners.withColumn("won_on", F.col("date")).unionByName(
-        unchanged, allowMissingColumns=True
+    first_winner = F.min(F.when(F.col("is_winner"), F.col("row_no"))).over(Window.partitionBy("id"))
+    history = (
+        winners.withColumn("is_winner", F.lit(True))
+        .unionByName(unchanged, allowMissingColumns=True)
+        .withColumn("row_no", F.row_number().over(by_series()))
+        .select(*winners.columns, (F.col("row_no") - first_winner).alias("since_change"))
+        .where(F.col("since_change") >= -lookback(horizon))
     )
-    history = history.withColumn("won_on", F.min("won_on").over(Window.partitionBy("id")))
     features = history_features(horizon).add_to(history)
-    return features.where(F.col("date") >= F.col("won_on")).drop("won_on")
+    return features.where(F.col("since_change") >= 0).drop("since_change")
 
 
 def recent_days(counts: DataFrame) -> DataFrame:

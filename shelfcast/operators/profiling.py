@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import sum_or_zero
 from shelfcast.operators.ordering import cumulative_counts, exact_quantile
-from shelfcast.operators.panel import count_days, day_label, unpivot_days
+from shelfcast.operators.panel import day_label, unpivot_days
 from shelfcast.operators.splits import date_span
-from shelfcast.sources.schemas import ID_COLUMNS, INT, TEXT, schema_of
+from shelfcast.sources.schemas import INT, TEXT, schema_of
 from shelfcast.sources.tables import small_table
-from shelfcast.sources.workspace import materialize
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def head_and_tail(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
 def series_summary(panel: DataFrame) -> DataFrame:
     """One row: the panel's size and span, and whether ids and store-item pairs match one to one."""
     names = ("id", "store_id", "item_id")
-    series = materialize(
+    series = (
         panel.groupBy(*names, "date", "demand")
         .count()
         .groupBy(*names)
@@ -116,18 +115,24 @@ def describe_days(wide: DataFrame) -> DataFrame:
 
 
 def reported_cells(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group and other column of the wide table: `n_non_null` cells among `n_series` rows."""
-    texts = [name for name in ID_COLUMNS if name not in keys]
-    columns = [*texts, *wide.columns[-count_days(wide) :]]
-    present = F.expr(f"array({', '.join(f'isnotnull({name})' for name in columns)})")
-    name = F.coalesce(
-        F.get(F.lit(texts), F.col("position")), day_label(F.col("position") + 1 - len(texts))
-    )
+    """Per group and other column of the wide table: `n_non_null` cells among `n_series` rows.
+
+    Nulls are rare, so it is they that are counted, by column number. The number 0 counts the rows.
+    """
+    columns = [name for name in wide.columns if name not in keys]
+    if_null = (f"if({name} IS NULL, {n}, NULL)" for n, name in enumerate(columns, start=1))
+    names = F.split(F.lit(",".join(columns)), ",")
+    n_series = F.element_at("counts", 0)
+    n_nulls = F.zeroifnull(F.try_element_at("counts", F.col("position") + 1))
     return (
-        wide.select(*keys, F.posexplode(present).alias("position", "present"))
-        .groupBy(*keys, "position")
-        .agg(F.count_if("present").alias("n_non_null"), F.count("*").alias("n_series"))
-        .select(*keys, name.alias("column_name"), "n_non_null", "n_series")
+        wide.select(*keys, F.explode(F.array_compact(F.expr(f"array(0, {', '.join(if_null)})"))))
+        .groupBy(*keys, "col")
+        .count()
+        .groupBy(*keys)
+        .agg(F.map_from_entries(F.collect_list(F.struct("col", "count"))).alias("counts"))
+        .select("*", n_series.alias("n_series"))
+        .select("*", F.posexplode(names).alias("position", "column_name"))
+        .select(*keys, "column_name", (F.col("n_series") - n_nulls).alias("n_non_null"), "n_series")
     )
 
 

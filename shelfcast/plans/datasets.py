@@ -54,8 +54,9 @@ def publish_forecast_dataset(
 ) -> DataFrame:
     """Publish the cleaned panel as the CSV sets train and test, and return them as read back."""
     set_name = splits.set_name(panel_cutoff(spark, data_dir, horizon + gap)).alias("set_name")
-    as_stored = read_table(spark, data_dir, "demand_panel").groupBy(set_name)
-    report("dataset", as_stored.agg(F.count_distinct("id").alias("n_series"), *splits.date_span()))
+    sets = read_table(spark, data_dir, "demand_panel").rollup(set_name)
+    sizes = sets.agg(F.count_distinct("id").alias("n_series"), *splits.date_span())
+    report("dataset", sizes.fillna("all"))
     dataset = Dataset(spark, f"{job_folder(spark, output_dir)}/forecast_dataset")
     dataset.publish(fill_events(read_panel(spark, data_dir)).drop("day").select(set_name, "*"))
     return dataset.read()

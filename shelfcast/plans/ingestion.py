@@ -1,15 +1,14 @@
 """Jobs that take in delivered CSV files and the daily feed of counts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import HORIZON
-from shelfcast.functions.numeric import sum_or_zero
 from shelfcast.operators import csv_lines, feed
 from shelfcast.operators.features import history_features
-from shelfcast.operators.splits import date_span
 from shelfcast.plans.inputs import read_panel, read_series
 from shelfcast.plans.reporting import set_aside
+from shelfcast.sources.datasets import training_file_names
 from shelfcast.sources.schemas import DEMAND_PANEL
 from shelfcast.sources.stored import StoredTable, store
 from shelfcast.sources.tables import read_table
@@ -54,25 +53,11 @@ def load_round_training_file(
         f"{job_folder(spark, output_dir)}/folders_without_training_file",
         "folders have no training file",
     )
-    checked = csv_lines.check_panel_lines(lines.join(chosen, [*csv_lines.FILE_KEYS], "left_semi"))
-    rows = materialize(checked.select("folder", "id", "date"))
-    # Rejected lines have no date. Counting by day first leaves the window one row per day.
-    age = F.datediff(F.max("date").over(Window.partitionBy("folder")), "date")
-    days = rows.groupBy("folder", "date").count().withColumn("age", age)
-
-    def lines_where(condition):
-        return sum_or_zero(F.when(condition, F.col("count")))
-
-    sizes = days.groupBy("folder").agg(
-        lines_where(F.isnotnull("date")).alias("n_rows"),
-        lines_where(F.isnull("date")).alias("n_rejected"),
-        *date_span(),
-        lines_where(F.col("age") < horizon).alias("n_validation"),
-    )
-    series = rows.groupBy("folder").agg(F.count_distinct("id").alias("n_series"))
-    counts = ("n_rows", "n_rejected", "n_series", "first_date", "last_date", "n_validation")
-    loaded = chosen.join(sizes.join(series, "folder"), "folder", "left").fillna(0)
-    return loaded.select(*csv_lines.FILE_KEYS, *counts)
+    # Both possible files are summarised and the choice applied afterwards, so that the lines of a
+    # large file are never joined on its name.
+    candidates = lines.where(F.col("file_name").isin(*training_file_names(round_no)))
+    sizes = csv_lines.file_sizes(csv_lines.check_panel_lines(candidates), horizon)
+    return chosen.join(sizes, list(csv_lines.FILE_KEYS), "left").fillna(0)
 
 
 def _read_feed(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
