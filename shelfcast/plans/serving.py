@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import HORIZON, N_FOLDS
 from shelfcast.functions.dates import days_since
+from shelfcast.models.baselines import coming_days
 from shelfcast.models.candidates import CANDIDATES, input_columns
 from shelfcast.models.forecaster import ServedModel
 from shelfcast.models.selection import ModelSearch, best_entry
@@ -116,6 +117,32 @@ def forecast_and_evaluate(
     return predictions
 
 
+def forecast_coming_days(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    deployment: Deployment = Deployment(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Forecast every series' coming days with the deployed model, as the scorer would on request.
+
+    Events and benefit days come from the calendar, and prices are taken to stay as usual.
+    """
+    folder = job_folder(spark, output_dir)
+    model = deployment.load(ModelRegistry(spark, folder), data_dir)
+    origin, horizon = model.forecaster.origin, model.forecaster.horizon
+    calendar = read_table(spark, data_dir, "retail_calendar").where(splits.after(origin, horizon))
+    days = (
+        coming_days(model.series_ids, origin, horizon)
+        .withColumnRenamed("step", "horizon_step")
+        .join(F.broadcast(calendar), "date", "left")
+        .withColumn("sell_price", F.lit(None).cast("double"))
+    )
+    forecasts = model.forecaster.predict(days)
+    columns = ("id", "date", "item_id", "store_id", "horizon_step", "predicted")
+    return store(forecasts.select(*columns), f"{folder}/coming_days")
+
+
 def score_request_batch(
     spark: SparkSession,
     data_dir: str,

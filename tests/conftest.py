@@ -13,6 +13,7 @@ from tests.building import write_tables
 def spark() -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Honolulu",

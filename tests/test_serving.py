@@ -146,3 +146,14 @@ def test_forecasts_survive_the_round_trip(spark, any_data):
     assert_same_rows(trip.select(trip.columns[:4]), run_sql(any_data, HELD_OUT))
     rows = frame(trip)
     np.testing.assert_allclose(rows.forecast, rows.direct_forecast, rtol=1e-12, equal_nan=False)
+
+
+def test_the_coming_days_are_forecast_as_the_scorer_would(spark, awkward_data):
+    coming = frame(serving.forecast_coming_days(spark, awkward_data))
+    assert len(coming) == 28 * len({row["id"] for row in read_rows(awkward_data, "demand_panel")})
+    forecasts = coming.set_index(["store_id", "item_id", "date"]).predicted
+    answers = serving.score_request_batch(spark, awkward_data).where("status = 'ok'").collect()
+    assert answers
+    for row in (row for answer in answers for row in by_hand.read_reply(answer.reply)):
+        expected = forecasts[row["store_id"], row["item_id"], row["date"]]
+        assert row["forecast"] == pytest.approx(expected)

@@ -9,10 +9,9 @@ import pytest
 from shelfcast.models.boosting import BoostingSettings, ValidationSplit
 from shelfcast.models.search_space import SEARCH_SPACE
 from shelfcast.models.tracking import ModelRegistry, RunLog
-from shelfcast.models.trees import TreeModel
 from shelfcast.operators.runs import best_runs, scored_runs
 from shelfcast.plans.experiments import bayesian_next_trials
-from shelfcast.plans.training import BOOSTED_MODEL, tune_boosted_model
+from shelfcast.plans.training import BOOSTED_MODEL, compare_models_on_holdout, tune_boosted_model
 from tests.building import write_tables
 from tests.comparing import assert_same_rows, frame, run_sql
 
@@ -84,4 +83,5 @@ def test_a_stopped_search_resumes_and_registers_its_winner(spark, small_data, ou
     (winner,) = best_runs(scored_runs(log.runs(), log.metrics()), ["search_id"]).collect()
     (version,) = ModelRegistry(spark, output).versions(BOOSTED_MODEL).collect()
     assert (winner.nrmse, winner.run_id) == (trials.nrmse.min(), version.run_id)
-    assert TreeModel.load(spark, version.model_path).trees.getNumTrees > 0
+    scores = compare_models_on_holdout(spark, small_data, boosted_version=1, output_dir=output)
+    assert frame(scores).set_index("model_name").r2[BOOSTED_MODEL] > 0
