@@ -5,12 +5,12 @@ import logging
 import math
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 from itertools import accumulate
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
@@ -19,12 +19,25 @@ from shelfcast.models.forecaster import Forecaster
 from shelfcast.operators import ensembles
 from shelfcast.operators.splits import after
 from shelfcast.session import run_concurrently
-from shelfcast.sources.schemas import DOUBLE, INT, TEXT, schema_of
+from shelfcast.sources.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, schema_of
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import small_table
 
 ENSEMBLE = "voting_ensemble"
 
+_LEADERBOARD = schema_of(
+    family=TEXT,
+    fold=INT,
+    candidate=TEXT,
+    cutoff=DATE,
+    n_rows=LONG,
+    demand_range=LONG,
+    nrmse=DOUBLE,
+    mean_nrmse=DOUBLE,
+    is_best=BOOLEAN,
+    leads_family=BOOLEAN,
+)
+
 log = logging.getLogger(__name__)
 
 
@@ -62,6 +75,22 @@ def best_entry(entries: Sequence[Entry]) -> Entry:
     return min(entries, key=lambda entry: entry.rank)
 
 
+def leaderboard(spark: SparkSession, entries: Sequence[Entry]) -> DataFrame:
+    """One row per candidate and fold, marking the best of all and the best of each family."""
+    rows = []
+    for entry in entries:
+        relatives = [other for other in entries if other.family == entry.family]
+        standing = {
+            "family": entry.family,
+            "candidate": entry.candidate,
+            "mean_nrmse": entry.mean_nrmse,
+            "is_best": entry is best_entry(entries),
+            "leads_family": entry is best_entry(relatives),
+        }
+        rows += [standing | asdict(fold) for fold in entry.folds]
+    return small_table(spark, rows, _LEADERBOARD)
+
+
 class ModelSearch:
     """Cross-validates candidates on a panel with one row per `id` and `date`.
 

@@ -35,6 +35,11 @@ def new_id() -> int:
     return stable_id(uuid.uuid4())
 
 
+def fingerprint(rows: DataFrame) -> int:
+    """A digest of distinct rows in any order. Work is resumed only on rows with the same one."""
+    return stable_id(*rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first())
+
+
 def _read_or_empty(table: StoredTable, schema: StructType) -> DataFrame:
     return table.read() if table.exists() else small_table(table.spark, [], schema)
 
@@ -103,6 +108,9 @@ class ModelRegistry:
     def latest_version(self, name: str) -> int | None:
         return self.versions(name).agg(F.max("model_version")).first()[0]
 
+    def has_run(self, name: str, run_id: int) -> bool:
+        return not self.versions(name).where(F.col("run_id") == run_id).isEmpty()
+
     def save(self, model: Saveable) -> str:
         """Save a model in a new folder, and return its path."""
         path = new_subfolder(f"{self.folder}/models", "model")

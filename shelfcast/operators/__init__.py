@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks. They know nothing of folders or file names."""
+"""The transformations from which jobs are composed. They take DataFrames, never paths."""

@@ -1,8 +1,8 @@
 """Lag, rolling, price, date and revenue features of a panel with one row per `id` and `date`.
 
-Offsets count rows, not days. A rolling statistic is null unless its window is complete and free of
-nulls. Everything derived from demand ends one horizon back, so a whole horizon can be forecast
-without feeding forecasts back in.
+Demand is in whole units, and offsets count rows, not days. A rolling statistic is null unless its
+window is complete and free of nulls. Everything derived from demand ends one horizon back, so a
+whole horizon can be forecast without feeding forecasts back in.
 
 Spark recomputes a sliding frame from scratch for every row, which for the long windows here would
 take some 700 steps per row. They are computed from running totals and short frames instead. Any

@@ -1,7 +1,6 @@
 """Jobs that select, evaluate and serve the deployed forecasting model."""
 
 import datetime as dt
-from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,35 +11,30 @@ from shelfcast.functions.dates import days_since
 from shelfcast.models.baselines import coming_days
 from shelfcast.models.candidates import CANDIDATES, input_columns
 from shelfcast.models.forecaster import ServedModel
-from shelfcast.models.selection import ModelSearch, best_entry
-from shelfcast.models.tracking import Metric, ModelRegistry, Run, RunLog, stable_id
+from shelfcast.models.selection import ModelSearch, best_entry, leaderboard
+from shelfcast.models.tracking import (
+    Metric,
+    ModelRegistry,
+    Run,
+    RunLog,
+    fingerprint,
+    stable_id,
+    utc_now,
+)
 from shelfcast.operators import runs, scoring, splits
 from shelfcast.operators.conditioning import series_checks
 from shelfcast.operators.evaluation import regression_scores
 from shelfcast.operators.panel import fill_events
 from shelfcast.operators.replies import decode_replies
 from shelfcast.operators.requests import check_requests, encode_requests
+from shelfcast.operators.series import as_series
 from shelfcast.plans.deployment import SERVED_MODEL, Deployment
 from shelfcast.plans.inputs import panel_cutoff, read_panel
 from shelfcast.plans.reporting import report, set_aside
-from shelfcast.sources.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, schema_of
 from shelfcast.sources.stored import store
-from shelfcast.sources.tables import read_requests, read_table, small_table
+from shelfcast.sources.tables import read_requests, read_table
 from shelfcast.sources.workspace import job_folder, materialize
 
-_LEADERBOARD = schema_of(
-    family=TEXT,
-    fold=INT,
-    candidate=TEXT,
-    cutoff=DATE,
-    n_rows=LONG,
-    demand_range=LONG,
-    nrmse=DOUBLE,
-    mean_nrmse=DOUBLE,
-    is_best=BOOLEAN,
-    leads_family=BOOLEAN,
-)
-
 
 def select_forecast_model(
     spark: SparkSession,
@@ -58,39 +52,35 @@ def select_forecast_model(
     The whole leaderboard is stored, and the best candidate of each family is returned. The panel's
     last `horizon` days are never looked at.
     """
-    folder = job_folder(spark, output_dir)
+    folder, started_at = job_folder(spark, output_dir), utc_now()
     origin = panel_cutoff(spark, data_dir, horizon)
-    run_id = stable_id(runs.AUTOMATIC, model_name, origin, n_folds, horizon)
-    started = Run(run_id, run_id, model_name, runs.AUTOMATIC, algorithm="")
     as_stored = read_table(spark, data_dir, "demand_panel").where(splits.up_to(origin))
     report("training series", series_checks(as_stored, origin).groupBy("verdict").count())
-    panel = fill_events(as_stored.select(*input_columns(list(CANDIDATES))).distinct())
+    panel = fill_events(as_series(as_stored.select(*input_columns(list(CANDIDATES)))))
     panel = store(panel, f"{folder}/training_panel")
 
+    search_id = stable_id(runs.AUTOMATIC, model_name, origin, n_folds, horizon, fingerprint(panel))
     cutoffs = splits.stepped_cutoffs(origin, n_folds, horizon)
-    search = ModelSearch(panel, cutoffs, horizon, f"{folder}/fold_forecasts/{run_id}")
+    search = ModelSearch(panel, cutoffs, horizon, f"{folder}/fold_forecasts/{search_id}")
     entries = search.run(list(CANDIDATES), dt.timedelta(minutes=time_limit_minutes), patience)
-    winner = best_entry(entries)
-    rows = (
-        {
-            **asdict(fold),
-            "family": entry.family,
-            "candidate": entry.candidate,
-            "mean_nrmse": entry.mean_nrmse,
-            "is_best": entry is winner,
-            "leads_family": entry is best_entry([e for e in entries if e.family == entry.family]),
-        }
-        for entry in entries
-        for fold in entry.folds
+    ranked = store(leaderboard(spark, entries), f"{folder}/leaderboard")
+
+    winner, registry = best_entry(entries), ModelRegistry(spark, folder)
+    run = Run(
+        run_id=stable_id(search_id, winner.candidate, winner.weights),
+        search_id=search_id,
+        experiment=model_name,
+        search_kind=runs.AUTOMATIC,
+        algorithm=winner.candidate,
+        started_at=started_at,
     )
-    leaderboard = store(small_table(spark, rows, _LEADERBOARD), f"{folder}/leaderboard")
-
-    registry = ModelRegistry(spark, folder)
-    path = registry.save(ServedModel.train(as_stored, origin, winner.weights, horizon))
-    score = Metric(runs.SCORE_METRICS[runs.AUTOMATIC], winner.mean_nrmse)
-    RunLog(spark, folder).finish(replace(started, algorithm=winner.candidate), [score], path)
-    registry.register(model_name, path, f"{winner.candidate}, best of {len(entries)}", run_id)
-    return leaderboard.where("leads_family").drop("leads_family")
+    if not registry.has_run(model_name, run.run_id):
+        path = registry.save(ServedModel.train(as_stored, origin, winner.weights, horizon))
+        score = Metric(runs.SCORE_METRICS[runs.AUTOMATIC], winner.mean_nrmse)
+        RunLog(spark, folder).finish(run, [score], path)
+        description = f"{winner.candidate}, best of {len(entries)} candidates"
+        registry.register(model_name, path, description, run.run_id)
+    return ranked.where("leads_family").drop("leads_family")
 
 
 def forecast_and_evaluate(

@@ -45,6 +45,7 @@ class StoredTable:
         self.folder = folder
         self.partition_by = list(partition_by)
         self.file_format = file_format
+        self._version_seen = 0
         self._committing = threading.Lock()
 
     def exists(self) -> bool:
@@ -124,9 +125,20 @@ class StoredTable:
             return [name]
         return [f"{name}/{partition}" for partition in files.list_names(self.spark, target)]
 
-    def _latest_commit(self) -> dict | None:
+    def _commit_path(self, version: int) -> str:
+        return f"{self.folder}/commits/{version:08d}.json"
+
+    def _listed_version(self) -> int:
         names = files.list_names(self.spark, f"{self.folder}/commits")
-        return files.read_json(self.spark, f"{self.folder}/commits/{names[-1]}") if names else None
+        return int(names[-1].removesuffix(".json")) if names else 0
+
+    def _latest_commit(self) -> dict | None:
+        # Counting on from the last version seen spares a long-running stream from listing them all.
+        version = self._version_seen or self._listed_version()
+        while files.exists(self.spark, self._commit_path(version + 1)):
+            version += 1
+        self._version_seen = version
+        return files.read_json(self.spark, self._commit_path(version)) if version else None
 
     def _commit(self, schema: StructType, written: list[str], keep: Callable[[str], bool]) -> Self:
         with self._committing:
@@ -138,7 +150,7 @@ class StoredTable:
                 "schema": schema.jsonValue(),
                 "paths": [*filter(keep, previous["paths"]), *written],
             }
-            files.create_json(self.spark, f"{self.folder}/commits/{version:08d}.json", commit)
+            files.create_json(self.spark, self._commit_path(version), commit)
         return self
 
 

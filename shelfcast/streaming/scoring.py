@@ -27,23 +27,29 @@ def stream_score_requests(
     """Answer requests as they arrive, each exactly once, and return all forecasts given so far.
 
     The latest registered version is served unless another is named; one is trained only if there
-    is none. A repeat may come at any time, so the state keeps every request's id, and nothing else.
+    is none. A repeat may come at any time, so no watermark could release an id from the state
+    store. Instead, each batch is checked against the stored replies within its range of ids.
     """
     registry = ModelRegistry(spark, job_folder(spark, output_dir))
     version = deployment.model_version or registry.latest_version(deployment.model_name)
     model = replace(deployment, model_version=version).load(registry, data_dir)
     folder = f"{registry.folder}/streamed_replies"
-    replies = StoredTable(spark, f"{folder}/replies", ["batch_id"])
+    replies = StoredTable(spark, f"{folder}/replies")
 
     def answer(requests: DataFrame) -> DataFrame:
         checked = materialize(check_requests(requests).drop("body"))
         return scoring.answer_requests(checked, model.forecast)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        replies.overwrite_partitions(answer(batch).withColumn("batch_id", F.lit(batch_id)))
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        requests = batch.select("request_id", "body").distinct()
+        if replies.exists():
+            id_range = batch.agg(F.min("request_id"), F.max("request_id")).first()
+            answered = replies.read().where(F.col("request_id").between(*id_range))
+            requests = requests.join(answered, "request_id", "left_anti")
+        replies.append(answer(requests))
 
-    requests = stream_table(spark, data_dir, "score_requests", pace.files_per_batch)
-    process(requests.drop("received_at").dropDuplicates(["request_id"]), handle, folder, pace)
+    stream = stream_table(spark, data_dir, "score_requests", pace.files_per_batch)
+    process(stream, handle, folder, pace)
     if not replies.exists():
         return scoring.answer_rows(answer(small_table(spark, [], SCORE_REQUESTS)))
     return scoring.answer_rows(replies.read())

@@ -1,10 +1,11 @@
-"""Versions in the model registry."""
+"""Versions in the model registry, and the identity of runs."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.models.tracking import ModelRegistry
+from shelfcast.models.tracking import ModelRegistry, fingerprint
 from shelfcast.plans.experiments import register_best_models
+from shelfcast.plans.inputs import read_panel
 from shelfcast.sources.stored import StoredTable
 from tests.comparing import assert_same_rows
 
@@ -20,6 +21,12 @@ def test_versions_count_up_per_name_and_a_run_keeps_its_own(spark, output):
     assert [registry.path_of("a", 1), registry.path_of("a")] == ["path 0", "path 3"]
 
 
+def test_a_fingerprint_follows_the_values_and_not_their_order(spark, awkward_data):
+    panel = read_panel(spark, awkward_data)
+    recounted = panel.replace(7, 8, subset=["demand"])
+    assert fingerprint(panel) == fingerprint(panel.repartition(5)) != fingerprint(recounted)
+
+
 def test_best_models_are_registered_once_despite_a_stop(spark, awkward_data, output, monkeypatch):
     def stop(table, rows):
         raise ConnectionError
