@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import re
+from contextlib import suppress
 
 from shelfcast.sources.schemas import DEMAND_PANEL, SCORE_RECORD
 
@@ -127,8 +128,9 @@ def read_reply(body: str | None) -> list[dict]:
         entry = entry if isinstance(entry, dict) else {}
         row = {name: _as_kind(entry.get(name), "string") for name in ("item_id", "store_id")}
         millis = _as_kind(entry.get("date"), "long")
-        if millis is not None and abs(millis) < 10**13:
-            row["date"] = dt.date(1970, 1, 1) + dt.timedelta(days=millis // 86_400_000)
+        if millis is not None:
+            with suppress(OverflowError):
+                row["date"] = dt.date(1970, 1, 1) + dt.timedelta(days=millis // 86_400_000)
         forecast = _as_kind(forecast, "double")
         rows.append(row | {"record_no": record_no, "status": "ok", "forecast": forecast})
     return rows
