@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import SEED
 from shelfcast.models.boosting import BoostingSettings
 from shelfcast.operators import runs
-from shelfcast.operators.ordering import top_rows
+from shelfcast.operators.ordering import OrderedGroups, top_rows
 
 
 @dataclass(frozen=True)
@@ -104,8 +104,11 @@ def _positions() -> list[Column]:
 
 def _promise_by_knot(trials: DataFrame) -> DataFrame:
     """Per search, the log ratio of the good to the other trials' density at every knot."""
-    scored = trials.where(F.isnotnull("nrmse"))
-    bars = scored.groupBy("search_id").agg(F.percentile_approx("nrmse", _GOOD_SHARE).alias("bar"))
+    scored = trials.where(F.isnotnull("nrmse")).select(
+        "search_id", "nrmse", "run_id", F.array(*_positions()).alias("positions")
+    )
+    best_first = OrderedGroups.of(scored, ["search_id"], ["nrmse", "run_id"])
+    ranked = best_first.running_sum("rank", F.lit(1), total="n_scored").rows
     knot = F.col("knot")
     position = F.col("positions")[F.floor(knot / _N_KNOTS)]
     distance = (position - (knot % _N_KNOTS + 0.5) / _N_KNOTS) / _BANDWIDTH
@@ -116,11 +119,9 @@ def _promise_by_knot(trials: DataFrame) -> DataFrame:
         heights = F.when(among, F.col("height"))
         return (F.zeroifnull(F.sum(heights)) + 1) / (F.count(heights) + 1)
 
-    is_good = F.col("nrmse") <= F.col("bar")
+    is_good = F.col("rank") <= F.ceil(F.col("n_scored") * _GOOD_SHARE)
     return (
-        scored.select("search_id", "nrmse", F.array(*_positions()).alias("positions"))
-        .join(bars, "search_id")
-        .withColumn("knot", F.explode(F.lit(list(range(len(SEARCH_SPACE) * _N_KNOTS)))))
+        ranked.withColumn("knot", F.explode(F.lit(list(range(len(SEARCH_SPACE) * _N_KNOTS)))))
         .withColumn("height", kernel)
         .groupBy("search_id", "knot")
         .agg(F.ln(density(is_good) / density(~is_good)).alias("promise"))
@@ -148,6 +149,7 @@ def propose_settings(
         F.count("nrmse").alias("n_scored"),
         F.min("nrmse").alias("best_nrmse"),
     )
+    tried = trials.select("search_id", *SEARCH_SPACE).distinct()
     knots = (
         F.least(F.floor(position * _N_KNOTS), F.lit(_N_KNOTS - 1)) + parameter * _N_KNOTS
         for parameter, position in enumerate(_positions())
@@ -162,7 +164,7 @@ def propose_settings(
         .withColumn("promise", F.zeroifnull(F.round(sum(F.col("by_knot")[k] for k in knots), 9)))
         .select("search_id", *SEARCH_SPACE, "promise", "n_scored", "best_nrmse")
         .distinct()
-        .join(trials, ["search_id", *SEARCH_SPACE], "left_anti")
+        .join(tried, tried.columns, "left_anti")
     )
     order = [F.desc("promise"), F.xxhash64(*SEARCH_SPACE)]
     best = top_rows(candidates, ["search_id"], order, n_proposals, rank="proposal_no")

@@ -88,7 +88,7 @@ def state_department_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priced_items_per_store(spark: SparkSession, data_dir: str, *, state: str = "TX") -> DataFrame:
     """Count the priced items of each store in a state, among the items that the sales know."""
-    items = read_series_list(spark, data_dir).select("item_id").distinct()
+    items = read_series_list(spark, data_dir).select("item_id")
     return (
         state_prices(read_table(spark, data_dir, "sell_prices").distinct(), state, items)
         .groupBy("store_id")
