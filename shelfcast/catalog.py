@@ -14,6 +14,7 @@ from shelfcast.plans import (
     features,
     ingestion,
     messages,
+    pooled_forecasts,
     preparation,
     series_forecasts,
     serving,
@@ -30,6 +31,7 @@ _JOB_MODULES = (
     conditioning,
     datasets,
     series_forecasts,
+    pooled_forecasts,
     training,
     serving,
     messages,

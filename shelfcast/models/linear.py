@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class LinearModel:
+    """An intercept and one coefficient per feature column."""
+
     intercept: float
     coefficients: dict[str, float]
 

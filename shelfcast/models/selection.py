@@ -43,6 +43,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class FoldScore:
+    """A candidate's score on one fold; by default that of a fold without rows."""
+
     fold: int
     cutoff: dt.date
     n_rows: int = 0
@@ -127,6 +129,7 @@ class ModelSearch:
         return [*entries, self._vote([entry.candidate for entry in entries])]
 
     def _cross_validate(self, name: str) -> None:
+        """Fit a candidate on all folds at once, and store its forecasts."""
         def forecast(fold: int) -> DataFrame:
             data = self.folds[fold]
             rows = self.panel.where(after(data.origin, data.horizon) & F.isnotnull("demand"))
@@ -167,6 +170,7 @@ class ModelSearch:
         self.forecasts.overwrite_partitions(rows.withColumn("model_name", F.lit(name)), [name])
 
     def _entry(self, name: str, family: str, weights: Mapping[str, float]) -> Entry:
+        """Score a candidate's stored forecasts."""
         by_fold = self.forecasts.read([name]).groupBy("fold")
         scores = by_fold.agg(F.count("*"), metrics.demand_range(), metrics.nrmse()).collect()
         found = {fold: values for fold, *values in scores}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.runs import COMPLETED
+from shelfcast.operators.runs import COMPLETED, SCORE_METRICS
 from shelfcast.sources import schemas
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import small_table
@@ -44,6 +44,14 @@ def _read_or_empty(table: StoredTable, schema: StructType) -> DataFrame:
     return table.read() if table.exists() else small_table(table.spark, [], schema)
 
 
+class Metric(NamedTuple):
+    """A value to log. Only those that follow a course, such as a learning curve, have a step."""
+
+    metric_name: str
+    metric_value: float | None
+    step: int | None = None
+
+
 @dataclass(frozen=True)
 class Run:
     """What is known of a training run when it starts."""
@@ -56,11 +64,9 @@ class Run:
     arguments: Sequence[str] = ()
     started_at: dt.datetime = field(default_factory=utc_now)
 
-
-class Metric(NamedTuple):
-    metric_name: str
-    metric_value: float | None
-    step: int | None = None
+    def score(self, nrmse: float | None) -> Metric:
+        """The run's NRMSE, under the name that its kind of search gives it."""
+        return Metric(SCORE_METRICS[self.search_kind], nrmse)
 
 
 class RunLog:

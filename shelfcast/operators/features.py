@@ -171,6 +171,7 @@ def price_movements() -> FeatureBlock:
 
 
 def date_parts() -> FeatureBlock:
+    """The calendar features of the row's date."""
     return FeatureBlock(calendar_parts(F.col("date")))
 
 
@@ -202,6 +203,7 @@ def history_features(horizon: int = HORIZON) -> FeatureBlock:
 
 
 def all_features(horizon: int = HORIZON) -> FeatureBlock:
+    """All features, in the order of the feature table."""
     demand = demand_lags(horizon) | rolling_demand(horizon)
     return demand | price_movements() | date_parts() | lagged_revenue(horizon)
 

@@ -30,6 +30,7 @@ def has_keys() -> Column:
 
 
 def with_month(rows: DataFrame) -> DataFrame:
+    """Add the partition column `MONTH`."""
     return rows.withColumn(MONTH, month_key(F.col("date")))
 
 

@@ -20,6 +20,8 @@ _FLOAT_LIMITS = {
 
 @dataclass(frozen=True)
 class ColumnRange:
+    """A column's extremes, null if it has no values, and the narrowest type that holds them."""
+
     column_name: str
     min_value: float | None
     max_value: float | None

@@ -28,6 +28,7 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
+        """Slice the rows, which computes them."""
         # Range bounds come from a sample. Materializing pins them for every later reader and retry.
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         return cls(materialize(sliced), keys, order)

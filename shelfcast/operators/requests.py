@@ -28,6 +28,7 @@ def _read_record(record: Column) -> Column:
 
 
 def _first_fault(record: Column) -> Column:
+    """Why a record from `_read_record` is not valid; null if it is."""
     written, values = record["written"], record["values"]
     absent = {field.name: json_values.is_missing(written[field.name]) for field in _FIELDS}
     mistyped = (values[name].isNull() & ~is_absent for name, is_absent in absent.items())

@@ -16,6 +16,7 @@ def by_series(order_by: str = "date") -> WindowSpec:
 
 
 def series_so_far(order_by: str = "date") -> WindowSpec:
+    """The rows of a series from its first up to and including the current one."""
     return by_series(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 

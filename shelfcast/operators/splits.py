@@ -45,6 +45,7 @@ def hold_out(rows: DataFrame, horizon: int = HORIZON) -> tuple[DataFrame, DataFr
 
 
 def set_name(cutoff: dt.date) -> Column:
+    """`train` for the rows up to `cutoff`, and `test` for later ones."""
     return F.when(up_to(cutoff), "train").otherwise("test")
 
 

@@ -4,8 +4,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators.features import feature_table
 from shelfcast.operators.series import as_series
 from shelfcast.operators.splits import last_training_day
+from shelfcast.sources.stored import store
 from shelfcast.sources.tables import read_table
 
 
@@ -27,3 +29,8 @@ def read_series(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def panel_cutoff(spark: SparkSession, data_dir: str, held_out_days: int = 0) -> dt.date:
     """The last day before the panel's final `held_out_days`. Only the date column is read."""
     return last_training_day(_stored_panel(spark, data_dir), held_out_days)
+
+
+def stored_features(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The panel's feature table, stored under `folder` so that it can be read many times."""
+    return store(feature_table(read_series(spark, data_dir)), f"{folder}/feature_table")

@@ -12,15 +12,7 @@ from shelfcast.models.baselines import coming_days
 from shelfcast.models.candidates import CANDIDATES, input_columns
 from shelfcast.models.forecaster import ServedModel
 from shelfcast.models.selection import ModelSearch, best_entry, leaderboard
-from shelfcast.models.tracking import (
-    Metric,
-    ModelRegistry,
-    Run,
-    RunLog,
-    fingerprint,
-    stable_id,
-    utc_now,
-)
+from shelfcast.models.tracking import ModelRegistry, Run, RunLog, fingerprint, stable_id, utc_now
 from shelfcast.operators import runs, scoring, splits
 from shelfcast.operators.conditioning import series_checks
 from shelfcast.operators.evaluation import regression_scores
@@ -76,8 +68,7 @@ def select_forecast_model(
     )
     if not registry.has_run(model_name, run.run_id):
         path = registry.save(ServedModel.train(as_stored, origin, winner.weights, horizon))
-        score = Metric(runs.SCORE_METRICS[runs.AUTOMATIC], winner.mean_nrmse)
-        RunLog(spark, folder).finish(run, [score], path)
+        RunLog(spark, folder).finish(run, [run.score(winner.mean_nrmse)], path)
         description = f"{winner.candidate}, best of {len(entries)} candidates"
         registry.register(model_name, path, description, run.run_id)
     return ranked.where("leads_family").drop("leads_family")

@@ -113,6 +113,7 @@ class StoredTable:
         return self.overwrite_partitions(rows.hint("rebalance", self.partition_by[0]))
 
     def _write(self, rows: DataFrame) -> list[str]:
+        """Write into a new subfolder, and return its partitions as paths for a commit."""
         name = f"write=w{uuid.uuid4().hex[:16]}"
         target = f"{self.folder}/data/{name}"
         rows.write.save(
@@ -141,6 +142,7 @@ class StoredTable:
         return files.read_json(self.spark, self._commit_path(version)) if version else None
 
     def _commit(self, schema: StructType, written: list[str], keep: Callable[[str], bool]) -> Self:
+        """Make the table consist of the `written` paths and the earlier ones to `keep`."""
         with self._committing:
             previous = self._latest_commit() or {"version": 0, "paths": []}
             version = previous["version"] + 1

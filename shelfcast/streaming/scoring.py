@@ -1,7 +1,5 @@
 """The scorer as a streaming job."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +24,11 @@ def stream_score_requests(
 ) -> DataFrame:
     """Answer requests as they arrive, each exactly once, and return all forecasts given so far.
 
-    The latest registered version is served unless another is named; one is trained only if there
-    is none. A repeat may come at any time, so no watermark could release an id from the state
-    store. Instead, each batch is checked against the stored replies within its range of ids.
+    A repeat may come at any time, so no watermark could release an id from the state store.
+    Instead, each batch is checked against the stored replies within its range of ids.
     """
     registry = ModelRegistry(spark, job_folder(spark, output_dir))
-    version = deployment.model_version or registry.latest_version(deployment.model_name)
-    model = replace(deployment, model_version=version).load(registry, data_dir)
+    model = deployment.load(registry, data_dir)
     folder = f"{registry.folder}/streamed_replies"
     replies = StoredTable(spark, f"{folder}/replies")
 

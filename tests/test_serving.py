@@ -11,9 +11,10 @@ from shelfcast.definitions import sql_definitions
 from shelfcast.models.candidates import CANDIDATES
 from shelfcast.models.forecaster import Forecaster, ServedModel
 from shelfcast.models.selection import ENSEMBLE, ModelSearch
+from shelfcast.models.tracking import ModelRegistry
 from shelfcast.operators.splits import after, stepped_cutoffs
 from shelfcast.plans import serving
-from shelfcast.plans.deployment import Deployment
+from shelfcast.plans.deployment import SERVED_MODEL, Deployment
 from shelfcast.plans.inputs import panel_cutoff, read_panel
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import read_table
@@ -90,6 +91,15 @@ def test_a_model_that_is_not_registered_stops_the_scorer(spark, awkward_data):
         serving.score_request_batch(spark, awkward_data, deployment=Deployment(model_version=7))
 
 
+def test_a_model_is_trained_only_if_the_latest_does_not_fit(spark, awkward_data, output):
+    registry, versions = ModelRegistry(spark, output), []
+    for held_out_days in (28, 28, 0):
+        model = Deployment().load(registry, awkward_data, held_out_days)
+        assert model.forecaster.origin == day(awkward.N_PANEL_DAYS - held_out_days)
+        versions.append(registry.latest_version(SERVED_MODEL))
+    assert versions == [1, 1, 2]
+
+
 def test_every_held_out_row_is_forecast_without_its_demand(spark, awkward_data, tmp_path):
     forecasts = serving.forecast_and_evaluate(spark, awkward_data)
     assert_same_rows(forecasts.select(forecasts.columns[:4]), run_sql(awkward_data, HELD_OUT))

@@ -10,8 +10,10 @@ from shelfcast.models.boosting import BoostingSettings, ValidationSplit
 from shelfcast.models.search_space import SEARCH_SPACE
 from shelfcast.models.tracking import ModelRegistry, RunLog
 from shelfcast.operators.runs import best_runs, scored_runs
+from shelfcast.plans.deployment import BOOSTED_MODEL
 from shelfcast.plans.experiments import bayesian_next_trials
-from shelfcast.plans.training import BOOSTED_MODEL, compare_models_on_holdout, tune_boosted_model
+from shelfcast.plans.pooled_forecasts import compare_models_on_holdout
+from shelfcast.plans.training import tune_boosted_model
 from tests.building import write_tables
 from tests.comparing import assert_same_rows, frame, run_sql
 
