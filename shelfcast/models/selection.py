@@ -19,9 +19,9 @@ from shelfcast.models.forecaster import Forecaster
 from shelfcast.operators import ensembles
 from shelfcast.operators.splits import after
 from shelfcast.session import run_concurrently
+from shelfcast.sources.literals import small_table
 from shelfcast.sources.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, schema_of
 from shelfcast.sources.stored import StoredTable
-from shelfcast.sources.tables import small_table
 
 ENSEMBLE = "voting_ensemble"
 

@@ -1,7 +1,7 @@
 """The records that training leaves: a log of runs and metrics, and a registry of models.
 
 They have the schemas of the source tables `training_runs`, `run_metrics` and `model_registry`, so
-the operators that analyse those tables work on this library's own runs too.
+the jobs that analyse those tables also work on a training job's output folder.
 """
 
 import datetime as dt
@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from shelfcast.operators.runs import COMPLETED, SCORE_METRICS
 from shelfcast.sources import schemas
+from shelfcast.sources.literals import small_table
 from shelfcast.sources.stored import StoredTable
-from shelfcast.sources.tables import small_table
 from shelfcast.sources.workspace import new_subfolder
 
 

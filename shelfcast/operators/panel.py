@@ -103,8 +103,8 @@ def sample_panel(
 ) -> DataFrame:
     """The daily panel of a department's first `n_items` items in all stores of one state.
 
-    Both large tables are cut down before anything is unpivoted. Of the benefit-day flags, only
-    the state's own is kept.
+    Both large tables are cut down before anything is unpivoted. Of the benefit-day flags, the
+    state's own is kept beside `snap_tx`, which every panel has.
     """
     in_state = wide.where(F.col("state_id") == state)
     items = in_state.where(F.col("dept_id") == department).select("item_id").distinct()
@@ -114,7 +114,7 @@ def sample_panel(
         calendar,
         state_prices(prices, state, chosen),
     )
-    return panel.drop("day_no", *set(SNAP_COLUMNS) - {f"snap_{state.lower()}"})
+    return panel.drop("day_no", *set(SNAP_COLUMNS) - {"snap_tx", f"snap_{state.lower()}"})
 
 
 def state_prices(prices: DataFrame, state: str, items: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from shelfcast.functions.numeric import sum_or_zero
 from shelfcast.operators.ordering import cumulative_counts, exact_quantile
 from shelfcast.operators.panel import day_label, unpivot_days
 from shelfcast.operators.splits import date_span
+from shelfcast.sources.literals import small_table
 from shelfcast.sources.schemas import INT, TEXT, schema_of
-from shelfcast.sources.tables import small_table
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

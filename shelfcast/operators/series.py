@@ -26,9 +26,12 @@ def as_series(panel: DataFrame) -> DataFrame:
     Copies are dropped in the shuffle and sort that later windows need anyway, which halves the data
     moved. But all copies of a row would then meet in one task. So the series are counted first,
     from the `id` column alone, and if any is swollen, copies are collapsed before they travel.
+
+    A row without a date has no place in a series, and is left out.
     """
     swollen = panel.groupBy("id").count().where(F.col("count") > MAX_SERIES_ROWS)
     if not swollen.isEmpty():
         panel = panel.distinct()
+    dated = panel.where(F.isnotnull("date"))
     is_copy = F.lag("date").over(by_series()).eqNullSafe(F.col("date"))
-    return panel.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+    return dated.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")

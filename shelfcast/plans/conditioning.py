@@ -77,11 +77,14 @@ def category_codes(
 ) -> DataFrame:
     """Give every text value of the panel a stable code; store the codes and the coded panel."""
     folder = job_folder(spark, output_dir)
-    panel = fill_events(read_panel(spark, data_dir))
+    panel = fill_events(read_table(spark, data_dir, "demand_panel"))
     texts = [name for name, data_type in panel.dtypes if data_type == "string"]
     codes = store(sorted_codes(panel, texts), f"{folder}/category_codes")
-    store(Vocabulary(codes).encode(panel, {name: name for name in texts}), f"{folder}/coded_panel")
-    return codes
+    # Repeats matter to the counts but not to the codes, so the panel is shuffled only once.
+    coded = Vocabulary(codes).encode(panel.distinct(), {name: name for name in texts})
+    cells = store(coded, f"{folder}/coded_panel").unpivot([], texts, "column_name", "code")
+    counts = cells.groupBy("column_name", "code").agg(F.count("*").alias("n_rows"))
+    return codes.join(counts, ["column_name", "code"]).select(*codes.columns, "n_rows")
 
 
 def one_hot_categories(
@@ -91,7 +94,7 @@ def one_hot_categories(
     columns = ("dept_id", "store_id", "event_name_1", "event_type_1")
     cutoff = panel_cutoff(spark, data_dir, horizon)
     training = fill_events(read_table(spark, data_dir, "demand_panel").where(up_to(cutoff)))
-    codes = sorted_codes(training, columns).drop("n_rows")
+    codes = sorted_codes(training, columns)
     vocabulary = Vocabulary(store(codes, f"{job_folder(spark, output_dir)}/one_hot_vocabulary"))
     return vocabulary.one_hot(fill_events(read_panel(spark, data_dir, *columns)), columns)
 

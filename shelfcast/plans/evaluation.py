@@ -12,9 +12,10 @@ from shelfcast.operators import ensembles, evaluation
 from shelfcast.operators.ordering import last_rows
 from shelfcast.operators.replies import decode_replies
 from shelfcast.operators.splits import latest_date, up_to
+from shelfcast.sources.literals import small_table
 from shelfcast.sources.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from shelfcast.sources.stored import store
-from shelfcast.sources.tables import read_table, small_table
+from shelfcast.sources.tables import read_table
 from shelfcast.sources.workspace import job_folder, materialize
 
 # An approximate quantile's rank is off by at most one part in this many.

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators.features import feature_table
 from shelfcast.operators.series import as_series
@@ -18,7 +19,7 @@ def _stored_panel(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 
 def read_panel(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """One row per `id` and `date`, with `columns` or else all. Filters on it reach the scan."""
-    return _stored_panel(spark, data_dir, *columns).distinct()
+    return _stored_panel(spark, data_dir, *columns).where(F.isnotnull("date")).distinct()
 
 
 def read_series(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

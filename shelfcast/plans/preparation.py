@@ -9,9 +9,10 @@ from shelfcast.functions.numeric import sum_or_zero, total_revenue
 from shelfcast.operators.narrowing import column_ranges, narrow_integers
 from shelfcast.operators.panel import count_days, daily_panel, sample_panel
 from shelfcast.session import run_concurrently
+from shelfcast.sources.literals import small_table
 from shelfcast.sources.schemas import DOUBLE, TEXT, schema_of
 from shelfcast.sources.stored import StoredTable, store
-from shelfcast.sources.tables import read_raw_sources, small_table
+from shelfcast.sources.tables import read_raw_sources
 from shelfcast.sources.workspace import job_folder
 
 _COLUMN_RANGES = schema_of(
@@ -30,7 +31,7 @@ def prepare_sample_panel(
 ) -> DataFrame:
     """Cut a study sample, a department's first items in one state, as a daily panel in CSV."""
     panel = sample_panel(*read_raw_sources(spark, data_dir), state, department, n_items)
-    return store(panel, f"{job_folder(spark, output_dir)}/sample_panel", "csv")
+    return store(panel, f"{job_folder(spark, output_dir)}/demand_panel", "csv")
 
 
 def prepare_full_panel(
@@ -49,7 +50,7 @@ def prepare_full_panel(
             raise ValueError(f"the panel has {written.get['n_rows']} rows instead of {expected}")
 
     panel = daily_panel(*sources).drop("day_no").observe(written, F.count("*").alias("n_rows"))
-    table = StoredTable(spark, f"{job_folder(spark, output_dir)}/full_panel")
+    table = StoredTable(spark, f"{job_folder(spark, output_dir)}/demand_panel")
     return table.overwrite(panel, before_commit=check_row_count).read()
 
 

@@ -16,6 +16,6 @@ def report(title: str, summary: DataFrame) -> None:
 
 
 def set_aside(rows: DataFrame, folder: str, what: str) -> None:
-    """Store the rows that a job could not use, and warn if there are any."""
+    """Store rows that someone should look at, and warn if there are any."""
     if n_rows := store(rows, folder).count():
         log.warning("%d %s, listed in %s", n_rows, what, folder)

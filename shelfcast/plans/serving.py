@@ -41,13 +41,16 @@ def select_forecast_model(
 ) -> DataFrame:
     """Cross-validate per-series models, regressors and their ensemble; register the best, refitted.
 
-    The whole leaderboard is stored, and the best candidate of each family is returned. The panel's
-    last `horizon` days are never looked at.
+    Series that fail validation are listed but don't stop the search: repeats are dropped, and the
+    regressors, which learn from gap-filled and imputed series, leave short ones out. The whole
+    leaderboard is stored, and the best candidate of each family is returned. The panel's last
+    `horizon` days are never looked at.
     """
     folder, started_at = job_folder(spark, output_dir), utc_now()
     origin = panel_cutoff(spark, data_dir, horizon)
     as_stored = read_table(spark, data_dir, "demand_panel").where(splits.up_to(origin))
-    report("training series", series_checks(as_stored, origin).groupBy("verdict").count())
+    faulty = series_checks(as_stored, origin).where(F.col("verdict") != "ok")
+    set_aside(faulty, f"{folder}/faulty_series", "series repeat days or are too short")
     panel = fill_events(as_series(as_stored.select(*input_columns(list(CANDIDATES)))))
     panel = store(panel, f"{folder}/training_panel")
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast.sources import csv_files, files
-from shelfcast.sources.tables import small_table
+from shelfcast.sources.literals import small_table
 
 
 def _partition_value(path: str) -> str:

@@ -1,19 +1,18 @@
 """Readers of the source tables.
 
 A data folder holds each table as `<name>.parquet` or `<name>.csv`, a single file or a folder of
-files. Types are always declared, never inferred, so no pass over the data is spent on them.
+files, or as a stored table `<name>`. So one job's output folder can be the next one's data folder.
+Types are always declared, never inferred, and no pass over the data is spent on them.
 """
 
 import re
-from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.sources import files, schemas
+from shelfcast.sources.stored import StoredTable
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
@@ -25,8 +24,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None) -> DataF
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | None) -> DataFrame:
     parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    if not files.exists(spark, parquet) and files.exists(spark, csv):
-        return read_csv(spark, csv, schema)
+    if not files.exists(spark, parquet):
+        if files.exists(spark, csv):
+            return read_csv(spark, csv, schema)
+        if (stored := StoredTable(spark, f"{data_dir}/{name}")).exists():
+            rows = stored.read()
+            return rows if schema is None else rows.select(*schema.names).to(schema)
     return spark.read.load(parquet, format="parquet", schema=schema)
 
 
@@ -76,9 +79,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{{name}.parquet}}")
     )
-
-
-def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
-    """A few rows of settings or scores as a single-partition DataFrame. Absent values are null."""
-    table = pa.Table.from_pylist(list(rows), schema=to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema).coalesce(1)

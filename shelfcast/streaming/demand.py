@@ -16,9 +16,10 @@ from shelfcast.functions.dates import in_months
 from shelfcast.functions.numeric import sum_or_zero, total_revenue
 from shelfcast.operators import feed
 from shelfcast.plans.inputs import read_series
+from shelfcast.sources.literals import small_table
 from shelfcast.sources.schemas import DEMAND_FEED
 from shelfcast.sources.stored import StoredTable
-from shelfcast.sources.tables import read_table, small_table, stream_table
+from shelfcast.sources.tables import read_table, stream_table
 from shelfcast.sources.workspace import job_folder, materialize
 from shelfcast.streaming.batches import Pace, process
 

@@ -7,9 +7,10 @@ from shelfcast.models.tracking import ModelRegistry
 from shelfcast.operators import scoring
 from shelfcast.operators.requests import check_requests
 from shelfcast.plans.deployment import Deployment
+from shelfcast.sources.literals import small_table
 from shelfcast.sources.schemas import SCORE_REQUESTS
 from shelfcast.sources.stored import StoredTable
-from shelfcast.sources.tables import small_table, stream_table
+from shelfcast.sources.tables import stream_table
 from shelfcast.sources.workspace import job_folder, materialize
 from shelfcast.streaming.batches import Pace, process
 

@@ -21,7 +21,7 @@ def test_options_choose_the_sample(spark, awkward_data, output):
     run_job(spark, build_parser().parse_args(["prepare_sample_panel", awkward_data, *arguments]))
     sample = StoredTable(spark, output).read()
     assert {row.id for row in sample.collect()} == {" a_CA_1", "_CA_1"}
-    assert [name for name in sample.columns if name.startswith("snap")] == ["snap_ca"]
+    assert [name for name in sample.columns if name.startswith("snap")] == ["snap_ca", "snap_tx"]
 
 
 def test_the_trainer_takes_the_arguments_that_runs_log(spark, awkward_data, output):

@@ -12,9 +12,9 @@ from shelfcast.plans import features as jobs
 from shelfcast.plans.conditioning import category_codes, drop_short_series
 from shelfcast.plans.datasets import split_with_gap
 from shelfcast.plans.inputs import read_series
+from shelfcast.sources.literals import small_table
 from shelfcast.sources.schemas import DEMAND_PANEL
 from shelfcast.sources.stored import StoredTable
-from shelfcast.sources.tables import small_table
 from tests.awkward import INT_MAX
 from tests.building import panel_rows, series_names, write_tables
 from tests.comparing import assert_rows, assert_same_rows, frame

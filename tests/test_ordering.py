@@ -11,8 +11,8 @@ from shelfcast.catalog import JOBS
 from shelfcast.definitions import sql_definitions
 from shelfcast.operators.categories import Vocabulary, sorted_codes
 from shelfcast.operators.ordering import OrderedGroups, cumulative_counts, exact_quantile
+from shelfcast.sources.literals import small_table
 from shelfcast.sources.schemas import INT, TEXT, schema_of
-from shelfcast.sources.tables import small_table
 from tests.awkward import TEXTS
 from tests.comparing import assert_rows, assert_same_rows, run_sql
 

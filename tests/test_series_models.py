@@ -34,6 +34,14 @@ def test_forecasts_ignore_later_demand_and_other_series(spark, awkward_data, tmp
     assert_same_rows(alone, together.where("id = 'plain_TX_1'"))
 
 
+@pytest.mark.parametrize("job", MODELS)
+def test_one_bulk_order_hardly_moves_a_forecast(spark, tmp_path, job):
+    demands = np.random.default_rng(4).poisson(5, 700).tolist()
+    demands[500] = 40_000
+    data_dir = write_tables(tmp_path, demand_panel=panel_rows(series_names("x"), demands))
+    assert frame(job(spark, data_dir)).predicted.between(4, 6).all()
+
+
 @pytest.mark.parametrize("job", MODELS)
 def test_an_empty_panel_gives_no_forecasts(spark, empty_data, job):
     assert job(spark, empty_data).collect() == []

@@ -8,10 +8,9 @@ import pytest
 
 from shelfcast.models.boosting import BoostingSettings, ValidationSplit
 from shelfcast.models.search_space import SEARCH_SPACE
-from shelfcast.models.tracking import ModelRegistry, RunLog
-from shelfcast.operators.runs import best_runs, scored_runs
+from shelfcast.models.tracking import ModelRegistry
 from shelfcast.plans.deployment import BOOSTED_MODEL
-from shelfcast.plans.experiments import bayesian_next_trials
+from shelfcast.plans.experiments import bayesian_next_trials, best_run_per_search
 from shelfcast.plans.pooled_forecasts import compare_models_on_holdout
 from shelfcast.plans.training import tune_boosted_model
 from tests.building import write_tables
@@ -81,8 +80,7 @@ def test_a_stopped_search_resumes_and_registers_its_winner(spark, small_data, ou
     assert list(trials.is_best) == [True] + [False] * 7
     assert not trials.duplicated(list(SEARCH_SPACE)).any()
     _assert_in_search_space(trials)
-    log = RunLog(spark, output)
-    (winner,) = best_runs(scored_runs(log.runs(), log.metrics()), ["search_id"]).collect()
+    (winner,) = best_run_per_search(spark, output).collect()
     (version,) = ModelRegistry(spark, output).versions(BOOSTED_MODEL).collect()
     assert (winner.nrmse, winner.run_id) == (trials.nrmse.min(), version.run_id)
     scores = compare_models_on_holdout(spark, small_data, boosted_version=1, output_dir=output)
