@@ -5,6 +5,7 @@ smaller pieces, so that its memory does not depend on how long a batch's texts h
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from importlib import import_module
 from itertools import pairwise
 
 import numpy as np
@@ -16,8 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import shelfcast
-
 SLICE_SIZE = 4 << 20
 
 
@@ -30,8 +29,9 @@ def _slices(values: pa.Array) -> Iterator[slice]:
 
 
 def _ship_code() -> None:
-    # The code travels with the tasks, so executors don't need this package installed.
-    cloudpickle.register_pickle_by_value(shelfcast)
+    # The code travels with the tasks, so executors don't need this package installed. Such code must
+    # refer to functions by name: naming one of the package's modules would send all of it.
+    cloudpickle.register_pickle_by_value(import_module("shelfcast"))
 
 
 def column_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:

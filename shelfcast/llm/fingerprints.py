@@ -88,9 +88,8 @@ def popular_windows(ranks: np.ndarray) -> np.ndarray:
             winners = np.minimum(winners[: -(1 << level)], winners[1 << level :])
         # The neighbourhoods that one window wins are consecutive.
         later = winners[MIN_POPULARITY - 1 :]
-        lasting = later == winners[: len(later)]
-        lasting[1:] &= later[1:] != later[:-1]
-        popular[start + (later[lasting] & ((1 << _PLACE_BITS) - 1))] = True
+        lasting = later[later == winners[: len(later)]]
+        popular[start + (lasting & ((1 << _PLACE_BITS) - 1))] = True
     return np.flatnonzero(popular & (padded != _UNUSABLE)) - (WINDOW - 1)
 
 
