@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 
 from shelfcast.sources.schemas import TABLES
 
+SOURCE_TABLES = (*TABLES, "sales_wide")
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view of every source table in the folder."""
+
+def connect(data_dir: str, tables: Iterable[str] = SOURCE_TABLES) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with a view of each of `tables` that the folder holds."""
     connection = duckdb.connect()
-    for name in (*TABLES, "sales_wide"):
+    for name in tables:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             pattern = path / "*.parquet" if path.is_dir() else path
@@ -23,8 +25,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
-    with connect(data_dir) as connection:
+def run_sql(data_dir: str, statement: str, tables: Iterable[str] = SOURCE_TABLES) -> pa.Table:
+    with connect(data_dir, tables) as connection:
         return connection.sql(statement).to_arrow_table()
 
 
