@@ -68,7 +68,7 @@ def choose_boundary(costs: Mapping[int, tuple[float, float]], threshold: Fractio
             for size, (light, heavy) in costs.items()
         )
 
-    return min([0, *(size + 1 for size in sorted(costs) if size <= _LARGEST_LIGHT_SIZE)], key=total)
+    return min(range(_LARGEST_LIGHT_SIZE + 2), key=total)
 
 
 def _votes_needed(a: Column, b: Column) -> Column:

@@ -86,7 +86,7 @@ def peak_entropy(run: Column, alphabet: Column) -> Column:
             entering, leaving = codes[place], F.coalesce(F.get(codes, place - WINDOW), F.lit(-1))
             n_leaving = F.get(before["counts"], leaving)
             n_entering = before["counts"][entering] - (entering == leaving).cast("int")
-            lost = F.zeroifnull(masses[n_leaving] - masses[n_leaving - 1])
+            lost = F.when(place >= WINDOW, masses[n_leaving] - masses[n_leaving - 1]).otherwise(0)
             mass = before["mass"] - lost + masses[n_entering + 1] - masses[n_entering]
             counts = F.transform(
                 before["counts"],
