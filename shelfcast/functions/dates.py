@@ -1,7 +1,6 @@
 """Calendar arithmetic on dates. Nothing here depends on the session's time zone or locale."""
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,15 +34,6 @@ def month_key(date: Column) -> Column:
     return F.year(date) * 100 + F.month(date)
 
 
-def in_months(date: Column, months: Sequence[int]) -> Column:
-    """Whether a date lies in one of the months. The bounds let a scan skip all other data."""
-    if not months:
-        return F.lit(False)
-    first, last = (dt.date(*divmod(key, 100), 1) for key in (min(months), max(months)))
-    in_bounds = date.between(date_literal(first), F.last_day(date_literal(last)))
-    return in_bounds & month_key(date).isin(list(months))
-
-
 def calendar_parts(date: Column) -> dict[str, Column]:
     """The date features of the models. Monday is day 0, and `week` is the ISO week."""
     return {

@@ -69,25 +69,40 @@ class Run:
         return Metric(SCORE_METRICS[self.search_kind], nrmse)
 
 
+class Outcome(NamedTuple):
+    """What a finished run has to show."""
+
+    run: Run
+    metrics: Iterable[Metric]
+    model_path: str | None = None
+
+
 class RunLog:
     """Finished runs and their metrics. Threads may share one."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._runs = StoredTable(spark, f"{folder}/training_runs", ["run_id"])
-        self._metrics = StoredTable(spark, f"{folder}/run_metrics", ["run_id"])
+        self._runs = StoredTable(spark, f"{folder}/training_runs")
+        self._metrics = StoredTable(spark, f"{folder}/run_metrics")
 
     def finish(self, run: Run, metrics: Iterable[Metric], model_path: str | None = None) -> None:
-        """Log a run, replacing any earlier entry. Its row comes last, and marks it as finished."""
+        self.finish_all([Outcome(run, metrics, model_path)])
+
+    def finish_all(self, outcomes: Sequence[Outcome]) -> None:
+        """Log runs, replacing any earlier entries. Their rows come last, and mark them as finished."""
         now = utc_now()
-        stamp = {"run_id": run.run_id, "logged_at": now}
         logged = (
-            {"log_id": stable_id(run.run_id, number), **stamp, **metric._asdict()}
+            {"log_id": stable_id(run.run_id, number), "run_id": run.run_id, "logged_at": now}
+            | metric._asdict()
+            for run, metrics, _ in outcomes
             for number, metric in enumerate(metrics)
         )
-        self._metrics.overwrite_partitions(small_table(self.spark, logged, schemas.RUN_METRICS))
-        row = {**asdict(run), "status": COMPLETED, "ended_at": now, "model_path": model_path}
-        self._runs.overwrite_partitions(small_table(self.spark, [row], schemas.TRAINING_RUNS))
+        rows = (
+            {**asdict(run), "status": COMPLETED, "ended_at": now, "model_path": model_path}
+            for run, _, model_path in outcomes
+        )
+        self._metrics.upsert(small_table(self.spark, logged, schemas.RUN_METRICS), ["run_id"])
+        self._runs.upsert(small_table(self.spark, rows, schemas.TRAINING_RUNS), ["run_id"])
 
     def runs(self) -> DataFrame:
         return _read_or_empty(self._runs, schemas.TRAINING_RUNS)

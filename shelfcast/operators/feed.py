@@ -5,17 +5,19 @@ one with the highest `feed_id`. Stored rows keep both values, so that the outcom
 the order in which rows arrive nor on how often they do.
 """
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import HORIZON
-from shelfcast.functions.dates import month_key
+from shelfcast.functions.dates import date_literal, month_key
 from shelfcast.operators.features import DEMAND_WINDOWS, history_features, lookback
 from shelfcast.operators.ordering import last_rows, top_rows
 from shelfcast.operators.series import by_series
 from shelfcast.sources.schemas import DEMAND_FEED
 from shelfcast.sources.stored import StoredTable
-from shelfcast.sources.workspace import materialize
 
 DAY_KEYS = ["id", "date"]
 PRECEDENCE = ("received_at", "feed_id")
@@ -52,14 +54,20 @@ def settle(arrived: DataFrame, stored: DataFrame, **also: Column) -> DataFrame:
     return latest_counts(arrived.unionByName(contested), **also)
 
 
-def merge_into(table: StoredTable, arrived: DataFrame, **also: Column) -> list[int]:
-    """Upsert the winners into a table partitioned by `MONTH`, and return the months touched."""
-    winners = materialize(arrived)
-    months = table.partitions_of(winners)
+def on_days(rows: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    return rows.where(F.col("date").isin(*map(date_literal, days)))
+
+
+def merge_into(table: StoredTable, arrived: DataFrame, **also: Column) -> dict[dt.date, int]:
+    """Upsert the winners into a table partitioned by `MONTH`; return each day touched, with its month.
+
+    Only the stored rows of those days are read, and only one row per arrived key is written.
+    """
+    touched = dict(arrived.select("date", MONTH).distinct().collect())
     if table.exists():
-        winners = materialize(settle(winners, table.read(months), **also))
-    table.upsert(winners, DAY_KEYS)
-    return months
+        arrived = settle(arrived, on_days(table.read(touched.values()), list(touched)), **also)
+    table.upsert(arrived, DAY_KEYS)
+    return touched
 
 
 def refreshed_features(winners: DataFrame, stored: DataFrame, horizon: int = HORIZON) -> DataFrame:

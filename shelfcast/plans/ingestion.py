@@ -74,7 +74,7 @@ def upsert_demand_feed(
 ) -> DataFrame:
     """Merge new days and recounts into the stored demand history, which starts as the panel.
 
-    The history is partitioned by month, and only the months that the feed touches are rewritten.
+    The history is partitioned by month. A merge writes only the rows that the feed touches.
     """
     folder = job_folder(spark, output_dir)
     history = StoredTable(spark, f"{folder}/demand_history", [feed.MONTH])

@@ -45,3 +45,30 @@ def create_json(spark: SparkSession, path: str, document: dict) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in and below a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Move a folder to a path that does not exist yet."""
+    (file_system, source), (_, location) = _resolve(spark, path), _resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(source, location):
+        raise OSError(f"cannot move {path} to {target}")
+
+
+class OwnFolder:
+    """A path with a new random name. Nothing but such a folder is ever deleted."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark = spark
+        self.name = f"{prefix}{uuid.uuid4().hex[:16]}"
+        self.path = f"{parent}/{self.name}"
+
+    def delete(self) -> None:
+        file_system, location = _resolve(self._spark, self.path)
+        file_system.delete(location, True)

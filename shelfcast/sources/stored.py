@@ -5,28 +5,46 @@ a job cannot read the table it replaces. Here Spark always writes into a new sub
 commit file then lists the subfolders that make up the table:
 
     <folder>/data/write=<token>/[<partition>=<value>/]part-*
-    <folder>/commits/00000001.json
+    <folder>/_commits/00000001.json
 
-A stop before the commit leaves the old table. Nothing is ever deleted, so readers of an older
-version are never disturbed. A table has one writing application at a time.
+A stop before the commit leaves the old table. An append or an upsert writes only its own rows, and
+for each key the newest write wins on reading. Writes of similar size are merged now and then, so
+that their number, and how often a row is rewritten, grow only with the logarithm of the table.
+
+A `StoredTable` deletes its own superseded writes after a grace period, and never anything that
+another run wrote. A table has one writing application at a time.
 """
 
 import threading
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.sources import csv_files, files
 from shelfcast.sources.literals import small_table
+from shelfcast.sources.schemas import BOOLEAN, TEXT, schema_of
+
+# Writes are merged once this many of similar size end the table.
+WRITES_PER_MERGE = 8
+
+# Superseded writes stay for this many commits, for those who are still reading an older version.
+GRACE_COMMITS = 16
+
+# Which write a row is from, and whether it only says that its key has no rows any more.
+_BOOKKEEPING = schema_of(write=TEXT, _cleared=BOOLEAN)
 
 
 def _partition_value(path: str) -> str:
     return path.rpartition("=")[2]
 
 
+def _write_name(path: str) -> str:
+    return path.partition("/")[0]
+
+
 class StoredTable:
     """A Parquet, CSV or text table in a folder.
 
@@ -46,13 +64,14 @@ class StoredTable:
         self.partition_by = list(partition_by)
         self.file_format = file_format
         self._version_seen = 0
-        self._committing = threading.Lock()
+        self._committing = threading.RLock()
+        self._last_listed: dict[files.OwnFolder, int] = {}
 
     def exists(self) -> bool:
         return self._latest_commit() is not None
 
     def paths(self) -> list[str]:
-        """The folders that hold the current rows. Any other folder under `data` may be expired."""
+        """The folders that hold the current rows."""
         commit = self._latest_commit() or {"paths": []}
         return [f"{self.folder}/data/{path}" for path in commit["paths"]]
 
@@ -61,24 +80,17 @@ class StoredTable:
         return {_partition_value(path) for path in self.paths()}
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The table as it is now, or only some partitions. Later changes don't affect the rows."""
+        """The table as it is now, or only some partitions. Later changes don't show in it."""
         commit = self._latest_commit()
         if commit is None:
             raise FileNotFoundError(f"no table is stored in {self.folder}")
-        schema, paths = StructType.fromJson(commit["schema"]), commit["paths"]
+        paths = commit["paths"]
         if partitions is not None:
             wanted = {str(value) for value in partitions}
             paths = [path for path in paths if _partition_value(path) in wanted]
-        if not paths:
-            return small_table(self.spark, [], schema)
-        rows = self.spark.read.load(
-            [f"{self.folder}/data/{path}" for path in paths],
-            format=commit["format"],
-            schema=schema,
-            basePath=f"{self.folder}/data",
-            **(csv_files.read_options() if commit["format"] == "csv" else {}),
-        )
-        return rows.to(schema.toNullable())
+        rows = self._newest_rows(commit, paths)
+        schema = StructType.fromJson(commit["schema"]).toNullable()
+        return (rows.where(F.isnull("_cleared")) if commit["keys"] else rows).to(schema)
 
     def overwrite(self, rows: DataFrame, before_commit: Callable[[], None] = lambda: None) -> Self:
         """Replace the whole table, unless `before_commit` raises once the rows are written."""
@@ -87,12 +99,12 @@ class StoredTable:
         return self._commit(rows.schema, written, keep=lambda path: False)
 
     def append(self, rows: DataFrame) -> Self:
-        return self._commit(rows.schema, self._write(rows), keep=lambda path: True)
+        return self._commit(rows.schema, self._write(rows), keep=lambda path: True)._compact()
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Iterable = ()) -> Self:
         """Replace the partitions that occur in `rows`, and `partitions` even if they don't."""
         written = self._write(rows)
-        replaced = {*map(_partition_value, written), *map(str, partitions)}
+        replaced = {*map(_partition_value, self._paths_of(written)), *map(str, partitions)}
         return self._commit(
             rows.schema, written, keep=lambda path: _partition_value(path) not in replaced
         )
@@ -101,36 +113,100 @@ class StoredTable:
         """The partitions into which `rows` fall."""
         return [value for (value,) in rows.select(self.partition_by[0]).distinct().collect()]
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Insert `rows`, replacing stored rows with the same keys.
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], cleared: DataFrame | None = None
+    ) -> Self:
+        """Replace all stored rows that have the keys of `rows`, or those of `cleared`, with `rows`.
+
+        The keys must not be null, and must determine the partition.
+        """
+        changes = rows
+        if cleared is not None:
+            marks = cleared.select(*keys, *self.partition_by, F.lit(True).alias("_cleared"))
+            changes = rows.unionByName(marks, allowMissingColumns=True)
+        if self.partition_by:
+            changes = changes.hint("rebalance", self.partition_by[0])
+        return self._commit(rows.schema, self._write(changes), lambda path: True, keys)._compact()
+
+    def retire_superseded(self) -> None:
+        """Move what is not part of the table to `_retired`, where plain file readers don't look.
 
-        Only the partitions that `rows` fall into are read and rewritten, so the keys must determine
-        the partition. `rows` is read several times and should be materialized.
+        That includes the leftovers of stopped jobs. Rows read before the last change become invalid.
         """
-        if self.exists():
-            stored = self.read(self.partitions_of(rows))
-            rows = rows.unionByName(stored.join(rows.select(*keys), list(keys), "left_anti"))
-        return self.overwrite_partitions(rows.hint("rebalance", self.partition_by[0]))
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write into a new subfolder, and return its partitions as paths for a commit."""
-        name = f"write=w{uuid.uuid4().hex[:16]}"
-        target = f"{self.folder}/data/{name}"
+        data, current = f"{self.folder}/data", set(self.paths())
+        for name in files.list_names(self.spark, data):
+            is_in_use = any(path.startswith(f"{data}/{name}/") for path in current)
+            inside = files.list_names(self.spark, f"{data}/{name}")
+            for path in [f"{name}/{part}" for part in inside] if is_in_use else [name]:
+                if f"{data}/{path}" not in current:
+                    target = f"{self.folder}/_retired/{path.replace('/', ',')}"
+                    files.move(self.spark, f"{data}/{path}", target)
+
+    def _load(self, commit: dict, paths: list[str]) -> DataFrame:
+        schema = StructType.fromJson(commit["schema"])
+        if commit["keys"]:
+            schema = StructType([*schema, *_BOOKKEEPING])
+        if not paths:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.load(
+            [f"{self.folder}/data/{path}" for path in paths],
+            format=commit["format"],
+            schema=schema,
+            basePath=f"{self.folder}/data",
+            **(csv_files.read_options() if commit["format"] == "csv" else {}),
+        )
+
+    def _newest_rows(self, commit: dict, paths: list[str]) -> DataFrame:
+        """The rows in `paths` that no later one replaces. The oldest write, the bulk, is not sorted."""
+        keys, names = commit["keys"], list(dict.fromkeys(map(_write_name, paths)))
+        if not keys or len(names) < 2:
+            return self._load(commit, paths)
+        oldest = self._load(commit, [path for path in paths if _write_name(path) == names[0]])
+        later = self._load(commit, [path for path in paths if _write_name(path) != names[0]])
+        order = F.array_position(F.lit(names), F.concat(F.lit("write="), "write"))
+        age = F.rank().over(Window.partitionBy(*keys).orderBy(order.desc()))
+        newest = later.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return oldest.join(later, keys, "left_anti").unionByName(newest)
+
+    def _compact(self) -> Self:
+        """Merge the latest writes, going back as long as each is not much larger than the rest."""
+        with self._committing:
+            commit, names, total = self._latest_commit(), set(), 0
+            for name, size in reversed(commit["sizes"].items()):
+                if total and size > 2 * total:
+                    break
+                names.add(name)
+                total += size
+            if len(names) < WRITES_PER_MERGE:
+                return self
+            merged = [path for path in commit["paths"] if _write_name(path) in names]
+            is_whole = len(names) == len(commit["sizes"])
+            rows = self.read() if is_whole else self._newest_rows(commit, merged).drop("write")
+            written = self._write(rows.hint("rebalance", *self.partition_by[:1]))
+            schema = StructType.fromJson(commit["schema"])
+            return self._commit(schema, written, lambda path: path not in merged, commit["keys"])
+
+    def _write(self, rows: DataFrame) -> files.OwnFolder:
+        target = files.OwnFolder(self.spark, f"{self.folder}/data", "write=w")
         rows.write.save(
-            target,
+            target.path,
             format=self.file_format,
             partitionBy=self.partition_by,
             **(csv_files.write_options() if self.file_format == "csv" else {}),
         )
+        return target
+
+    def _paths_of(self, written: files.OwnFolder) -> list[str]:
+        """A write's partitions as paths for a commit."""
         if not self.partition_by:
-            return [name]
-        return [f"{name}/{partition}" for partition in files.list_names(self.spark, target)]
+            return [written.name]
+        return [f"{written.name}/{part}" for part in files.list_names(self.spark, written.path)]
 
     def _commit_path(self, version: int) -> str:
-        return f"{self.folder}/commits/{version:08d}.json"
+        return f"{self.folder}/_commits/{version:08d}.json"
 
     def _listed_version(self) -> int:
-        names = files.list_names(self.spark, f"{self.folder}/commits")
+        names = files.list_names(self.spark, f"{self.folder}/_commits")
         return int(names[-1].removesuffix(".json")) if names else 0
 
     def _latest_commit(self) -> dict | None:
@@ -141,20 +217,41 @@ class StoredTable:
         self._version_seen = version
         return files.read_json(self.spark, self._commit_path(version)) if version else None
 
-    def _commit(self, schema: StructType, written: list[str], keep: Callable[[str], bool]) -> Self:
-        """Make the table consist of the `written` paths and the earlier ones to `keep`."""
+    def _commit(
+        self,
+        schema: StructType,
+        written: files.OwnFolder,
+        keep: Callable[[str], bool],
+        keys: Sequence[str] = (),
+    ) -> Self:
+        """Make the table consist of the earlier paths to `keep`, and then the `written` ones."""
         with self._committing:
-            previous = self._latest_commit() or {"version": 0, "paths": []}
-            version = previous["version"] + 1
+            previous = self._latest_commit() or {"version": 0, "paths": [], "sizes": {}, "keys": []}
+            version, kept = previous["version"] + 1, list(filter(keep, previous["paths"]))
+            paths = kept + self._paths_of(written)
+            sizes = previous["sizes"] | {written.name: files.size_of(self.spark, written.path)}
             commit = {
                 "version": version,
                 "format": self.file_format,
                 "schema": schema.jsonValue(),
-                "paths": [*filter(keep, previous["paths"]), *written],
+                "keys": list(keys) or (previous["keys"] if kept else []),
+                "paths": paths,
+                "sizes": {name: sizes[name] for name in map(_write_name, paths)},
             }
             files.create_json(self.spark, self._commit_path(version), commit)
+            self._last_listed[written] = version
+            self._expire(commit)
         return self
 
+    def _expire(self, commit: dict) -> None:
+        """Delete this object's own writes that no commit has listed for the grace period."""
+        for written, version in list(self._last_listed.items()):
+            if written.name in commit["sizes"]:
+                self._last_listed[written] = commit["version"]
+            elif commit["version"] - version > GRACE_COMMITS:
+                written.delete()
+                del self._last_listed[written]
+
 
 def store(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
     """Replace the table in `folder` with `rows`, and return them as read back from it."""

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.sources.files import OwnFolder
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -46,3 +50,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they survive the loss of any executor."""
     enable_checkpoints(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but frees the files when the block ends, as a long-lived stream must."""
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark), "scratch-")
+    try:
+        rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.delete()

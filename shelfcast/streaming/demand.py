@@ -2,9 +2,10 @@
 
 A recount may come months late and must still replace the earlier count, so no watermark could ever
 release state. The current counts are therefore kept in a stored table, not in the state store. Each
-batch rewrites only the partitions that it touches, and recomputes what depends on those.
+batch writes only the rows that it touches, and recomputes the days or series that depend on those.
 """
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.defaults import HORIZON
 from shelfcast.functions import metrics
-from shelfcast.functions.dates import in_months
 from shelfcast.functions.numeric import sum_or_zero, total_revenue
 from shelfcast.operators import feed
 from shelfcast.plans.inputs import read_series
@@ -20,7 +20,7 @@ from shelfcast.sources.literals import small_table
 from shelfcast.sources.schemas import DEMAND_FEED
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import read_table, stream_table
-from shelfcast.sources.workspace import job_folder, materialize
+from shelfcast.sources.workspace import job_folder, materialized
 from shelfcast.streaming.batches import Pace, process
 
 _BUCKET = "bucket"
@@ -30,11 +30,11 @@ def _follow_feed(
     spark: SparkSession, data_dir: str, folder: str, pace: Pace, apply: Callable[[DataFrame], None]
 ) -> None:
     """Give `apply` each batch's latest row per series and day; quarantine rows without keys."""
-    quarantine = StoredTable(spark, f"{folder}/unkeyed_feed_rows", ["batch_id"])
+    quarantine = StoredTable(spark, f"{folder}/unkeyed_feed_rows")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         unkeyed = batch.where(~feed.has_keys()).distinct().withColumn("batch_id", F.lit(batch_id))
-        quarantine.overwrite_partitions(unkeyed)
+        quarantine.upsert(unkeyed, ["batch_id"])
         apply(feed.latest_counts(batch))
 
     stream = stream_table(spark, data_dir, "demand_feed", pace.files_per_batch)
@@ -50,17 +50,19 @@ def _maintain_daily_summary(
     data_dir: str,
     folder: str,
     pace: Pace,
-    summarise: Callable[[DataFrame, list[int]], DataFrame],
+    summarise: Callable[[DataFrame, list[dt.date]], DataFrame],
 ) -> DataFrame:
-    """Keep a summary by date current. `summarise` makes it from all counts of some months."""
+    """Keep a summary by date current. `summarise` makes it from all counts of some days."""
     counts = StoredTable(spark, f"{folder}/counts", [feed.MONTH])
     summary = StoredTable(spark, f"{folder}/summary", [feed.MONTH])
 
     def apply(arrived: DataFrame) -> None:
-        months = feed.merge_into(counts, feed.with_month(arrived))
-        rows = summarise(counts.read(months), months)
-        # Whole months are replaced, which also removes a group that has lost its last row.
-        summary.overwrite_partitions(feed.with_month(rows), months)
+        arrived = feed.with_month(arrived)
+        touched = feed.merge_into(counts, arrived)
+        rows = summarise(feed.on_days(counts.read(touched.values()), list(touched)), list(touched))
+        # Whole days are replaced, which also removes a group that has lost its last row.
+        days = arrived.select("date", feed.MONTH).distinct()
+        summary.upsert(feed.with_month(rows), ["date"], cleared=days)
 
     _follow_feed(spark, data_dir, folder, pace, apply)
     return summary.read().drop(feed.MONTH) if summary.exists() else summarise(_no_counts(spark), [])
@@ -86,7 +88,7 @@ def stream_store_daily_totals(
 ) -> DataFrame:
     """Keep each store's daily units and revenue current while late counts and recounts arrive."""
 
-    def totals(counts: DataFrame, _months: list[int]) -> DataFrame:
+    def totals(counts: DataFrame, _days: list[dt.date]) -> DataFrame:
         return (
             counts.where(F.isnotnull("store_id"))
             .groupBy("store_id", "date")
@@ -108,9 +110,9 @@ def stream_forecast_error(
     """Keep every model's daily forecast error current as the actual counts come in."""
     forecasts = read_table(spark, data_dir, "candidate_forecasts").drop("origin_date").dropna()
 
-    def errors(counts: DataFrame, months: list[int]) -> DataFrame:
+    def errors(counts: DataFrame, days: list[dt.date]) -> DataFrame:
         return (
-            forecasts.where(in_months(F.col("date"), months))
+            feed.on_days(forecasts, days)
             .distinct()
             .join(counts.where(F.isnotnull("demand")), feed.DAY_KEYS)
             .groupBy("model_name", "date")
@@ -137,24 +139,26 @@ def stream_demand_features(
     """
     folder = f"{job_folder(spark, output_dir)}/current_features"
     recent = StoredTable(spark, f"{folder}/recent_days", [_BUCKET])
-    features = StoredTable(spark, f"{folder}/features", [_BUCKET])
+    features = StoredTable(spark, f"{folder}/features")
     columns = (*feed.DAY_KEYS, "demand", *feed.PRECEDENCE)
 
     def bucketed(rows: DataFrame) -> DataFrame:
         return rows.withColumn(_BUCKET, F.pmod(F.xxhash64("id"), n_buckets))
 
     def apply(arrived: DataFrame) -> None:
-        arrived = materialize(arrived.select(*columns))
+        arrived = arrived.select(*columns)
         stored = recent.read(recent.partitions_of(bucketed(arrived)))
-        earlier = stored.select(*columns).join(arrived.select("id").distinct(), "id", "left_semi")
-        days = materialize(feed.recent_days(feed.latest_counts(arrived.unionByName(earlier))))
-        recent.upsert(bucketed(days), ["id"])
-        features.upsert(materialize(bucketed(feed.current_features(days, horizon))), ["id"])
+        earlier = stored.select(*columns).join(arrived, "id", "left_semi")
+        with materialized(feed.recent_days(feed.latest_counts(arrived.union(earlier)))) as days:
+            changed = days.join(arrived, feed.DAY_KEYS, "left_semi").select(*columns)
+            too_old = earlier.join(days, feed.DAY_KEYS, "left_anti")
+            recent.upsert(bucketed(changed), feed.DAY_KEYS, cleared=bucketed(too_old))
+            features.upsert(feed.current_features(days, horizon), ["id"])
 
     if not recent.exists():
-        history = feed.as_counts(read_series(spark, data_dir, "demand"))
-        recent.overwrite(bucketed(feed.recent_days(history)).hint("rebalance", _BUCKET))
+        history = feed.recent_days(feed.as_counts(read_series(spark, data_dir, "demand")))
+        recent.overwrite(bucketed(history.select(*columns)).hint("rebalance", _BUCKET))
     _follow_feed(spark, data_dir, folder, pace, apply)
     if not features.exists():
-        return feed.current_features(recent.read(partitions=[]), horizon)
-    return features.read().drop(_BUCKET)
+        return feed.current_features(feed.recent_days(recent.read(partitions=[])), horizon)
+    return features.read()

@@ -7,14 +7,32 @@ from shelfcast.models.tracking import ModelRegistry
 from shelfcast.operators import scoring
 from shelfcast.operators.requests import check_requests
 from shelfcast.plans.deployment import Deployment
+from shelfcast.sources import files
 from shelfcast.sources.literals import small_table
 from shelfcast.sources.schemas import SCORE_REQUESTS
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import stream_table
-from shelfcast.sources.workspace import job_folder, materialize
+from shelfcast.sources.workspace import job_folder, materialized
 from shelfcast.streaming.batches import Pace, process
 
 
+def _pinned_version(
+    deployment: Deployment, registry: ModelRegistry, data_dir: str, folder: str
+) -> int:
+    """The version that the stream in `folder` started with, or else will start with."""
+    spark, path = registry.spark, f"{folder}/model.json"
+    if not files.exists(spark, path):
+        version = deployment.resolve(registry, data_dir)
+        # A model that cannot be served must not be pinned.
+        deployment.load_version(registry, version)
+        files.create_json(spark, path, {"name": deployment.model_name, "version": version})
+    pinned = files.read_json(spark, path)
+    name, version = pinned["name"], pinned["version"]
+    if deployment.model_name != name or deployment.model_version not in (None, version):
+        raise ValueError(f"{folder} is answered by {name}, version {version}; use a new output_dir")
+    return version
+
+
 def stream_score_requests(
     spark: SparkSession,
     data_dir: str,
@@ -26,16 +44,18 @@ def stream_score_requests(
     """Answer requests as they arrive, each exactly once, and return all forecasts given so far.
 
     A repeat may come at any time, so no watermark could release an id from the state store.
-    Instead, each batch is checked against the stored replies within its range of ids.
+    Instead, each batch is checked against the stored replies within its range of ids. The stream
+    keeps the model version that it first started with, and stores it with every reply.
     """
     registry = ModelRegistry(spark, job_folder(spark, output_dir))
-    model = deployment.load(registry, data_dir)
     folder = f"{registry.folder}/streamed_replies"
+    version = _pinned_version(deployment, registry, data_dir, folder)
+    model = deployment.load_version(registry, version)
     replies = StoredTable(spark, f"{folder}/replies")
 
-    def answer(requests: DataFrame) -> DataFrame:
-        checked = materialize(check_requests(requests).drop("body"))
-        return scoring.answer_requests(checked, model.forecast)
+    def answer(checked: DataFrame) -> DataFrame:
+        answered = scoring.answer_requests(checked, model.forecast)
+        return answered.withColumn("model_version", F.lit(version))
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         requests = batch.select("request_id", "body").distinct()
@@ -43,10 +63,11 @@ def stream_score_requests(
             id_range = batch.agg(F.min("request_id"), F.max("request_id")).first()
             answered = replies.read().where(F.col("request_id").between(*id_range))
             requests = requests.join(answered, "request_id", "left_anti")
-        replies.append(answer(requests))
+        with materialized(check_requests(requests).drop("body")) as checked:
+            replies.append(answer(checked))
 
     stream = stream_table(spark, data_dir, "score_requests", pace.files_per_batch)
     process(stream, handle, folder, pace)
     if not replies.exists():
-        return scoring.answer_rows(answer(small_table(spark, [], SCORE_REQUESTS)))
+        return scoring.answer_rows(answer(check_requests(small_table(spark, [], SCORE_REQUESTS))))
     return scoring.answer_rows(replies.read())

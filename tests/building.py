@@ -63,5 +63,10 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def rows_written(folder: str) -> int:
+    """The rows of all Parquet files below a folder, superseded ones included."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()

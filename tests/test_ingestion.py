@@ -10,7 +10,7 @@ from shelfcast.operators.features import history_features
 from shelfcast.plans import ingestion
 from shelfcast.sources.stored import StoredTable
 from tests import awkward, by_hand
-from tests.building import day, read_rows, write_tables
+from tests.building import day, read_rows, rows_written, write_tables
 from tests.comparing import assert_rows, assert_same_rows, run_sql
 
 
@@ -111,13 +111,20 @@ def test_refreshed_table_equals_a_rebuild(spark, awkward_data, tmp_path, output)
     assert_same_rows(stored.select(*rebuilt.columns), rebuilt)
 
 
-def test_merge_rewrites_only_the_months_it_touches(spark, awkward_data, tmp_path, output):
+@pytest.mark.parametrize("job", [ingestion.upsert_demand_feed, ingestion.refresh_demand_features])
+def test_a_recount_of_the_last_day_writes_one_row(spark, tmp_path, output, job):
+    panel = awkward.tables()["demand_panel"]
+    job(spark, write_tables(tmp_path / "first", demand_panel=panel, demand_feed=[]), output_dir=output)
+    before = rows_written(output)
+    recount = {"feed_id": 1, "received_at": dt.datetime(2030, 1, 1), "id": "plain_TX_1"}
+    recount["date"] = day(awkward.N_PANEL_DAYS)
+    job(spark, write_tables(tmp_path / "second", demand_feed=[recount]), output_dir=output)
+    assert before > 1000 and rows_written(output) == before + 1
+
+
+def test_the_batch_feed_quarantines_rows_without_keys(spark, awkward_data, output, caplog):
     ingestion.upsert_demand_feed(spark, awkward_data, output_dir=output)
-    history = StoredTable(spark, f"{output}/demand_history")
-    before = set(history.paths())
-    recount = {"feed_id": 1, "received_at": dt.datetime(2030, 1, 1), "id": "a", "date": day(1)}
-    ingestion.upsert_demand_feed(
-        spark, write_tables(tmp_path, demand_feed=[recount]), output_dir=output
-    )
-    assert len(before) > 10
-    assert len(set(history.paths()) - before) == 1
+    statement = "SELECT DISTINCT * FROM demand_feed WHERE id IS NULL OR date IS NULL"
+    unkeyed = run_sql(awkward_data, statement)
+    assert_same_rows(StoredTable(spark, f"{output}/unkeyed_feed_rows").read(), unkeyed)
+    assert f"{len(unkeyed)} feed rows lack an id or a date" in caplog.text
