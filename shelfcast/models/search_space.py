@@ -1,7 +1,7 @@
 """The settings among which the boosted model is tuned, and how the next ones are chosen."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -54,6 +54,9 @@ SEARCH_SPACE = {
     "max_rounds": Uniform(50, 2000, digits=-1),
 }
 
+# The parameters whose effect is modelled. MLlib resamples for every tree at any bagging frequency.
+_MODELLED = [name for name in SEARCH_SPACE if name != "bagging_freq"]
+
 # The share of a search's trials that count as good, and the random settings that are weighed.
 _GOOD_SHARE = 0.25
 _N_CANDIDATES = 256
@@ -98,8 +101,8 @@ def tuning_trials(training_runs: DataFrame, metrics: DataFrame) -> DataFrame:
 
 
 def _positions() -> list[Column]:
-    """Where in its range each of a row's parameters lies, from 0 to 1."""
-    return [values.position_of(F.col(name)) for name, values in SEARCH_SPACE.items()]
+    """Where in its range each of a row's modelled parameters lies, from 0 to 1."""
+    return [SEARCH_SPACE[name].position_of(F.col(name)) for name in _MODELLED]
 
 
 def _promise_by_knot(trials: DataFrame) -> DataFrame:
@@ -121,7 +124,7 @@ def _promise_by_knot(trials: DataFrame) -> DataFrame:
 
     is_good = F.col("rank") <= F.ceil(F.col("n_scored") * _GOOD_SHARE)
     return (
-        ranked.withColumn("knot", F.explode(F.lit(list(range(len(SEARCH_SPACE) * _N_KNOTS)))))
+        ranked.withColumn("knot", F.explode(F.lit(list(range(len(_MODELLED) * _N_KNOTS)))))
         .withColumn("height", kernel)
         .groupBy("search_id", "knot")
         .agg(F.ln(density(is_good) / density(~is_good)).alias("promise"))
@@ -134,7 +137,7 @@ def propose_settings(
     searches: DataFrame,
     trials: DataFrame,
     n_proposals: int,
-    restrict: Callable[[DataFrame], DataFrame] = lambda candidates: candidates,
+    handicap: Column | float = 0.0,
     seed: int = SEED,
 ) -> DataFrame:
     """The most promising untried settings of every search, numbered by `proposal_no`.
@@ -142,7 +145,7 @@ def propose_settings(
     This is the Parzen estimator of Bergstra et al. (2011): expected improvement is highest where
     good trials lie dense and the others sparse, which `promise` measures. The densities are sums,
     so a search of any size is reduced to a few dozen numbers before anything is proposed. A search
-    without scores gets random settings. `restrict` may change or drop candidates beforehand.
+    without scores gets random settings. In choosing, `handicap` is taken off the promise.
     """
     sizes = trials.groupBy("search_id").agg(
         F.count("*").alias("n_tried"),
@@ -160,12 +163,11 @@ def propose_settings(
         .join(_promise_by_knot(trials), "search_id", "left")
         .withColumn("candidate_no", F.explode(F.sequence(F.lit(1), F.lit(_N_CANDIDATES))))
         .withColumns(draw_settings(["search_id", "n_tried", "candidate_no"], seed))
-        .transform(restrict)
         .withColumn("promise", F.zeroifnull(F.round(sum(F.col("by_knot")[k] for k in knots), 9)))
         .select("search_id", *SEARCH_SPACE, "promise", "n_scored", "best_nrmse")
         .distinct()
         .join(tried, tried.columns, "left_anti")
     )
-    order = [F.desc("promise"), F.xxhash64(*SEARCH_SPACE)]
+    order = [F.desc(F.col("promise") - handicap), F.xxhash64(*SEARCH_SPACE)]
     best = top_rows(candidates, ["search_id"], order, n_proposals, rank="proposal_no")
     return best.select("search_id", "proposal_no", *candidates.columns[1:])

@@ -6,7 +6,7 @@ import math
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate
 from statistics import fmean
 
@@ -18,7 +18,7 @@ from shelfcast.models.candidates import CANDIDATES, TrainingData
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.operators import ensembles
 from shelfcast.operators.splits import after
-from shelfcast.session import run_concurrently
+from shelfcast.session import finishes_in_time, run_concurrently
 from shelfcast.sources.literals import small_table
 from shelfcast.sources.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, schema_of
 from shelfcast.sources.stored import StoredTable
@@ -111,25 +111,29 @@ class ModelSearch:
     ) -> list[Entry]:
         """Try the candidates in order, and then their ensemble.
 
-        Once every family has had its turn, no further candidate is started after `time_limit`, or
-        after `patience` candidates in a row that were not the best so far.
+        Once every family has a score, the search ends after `patience` candidates in a row that were
+        not the best so far, or at `time_limit`, which also cancels the candidate under way.
         """
         deadline = time.monotonic() + time_limit.total_seconds()
         families = {CANDIDATES[name].family for name in candidates}
         finished = self.forecasts.partitions()
         entries = []
         for name in candidates:
-            if name not in finished:
-                if {entry.family for entry in entries} == families:
-                    since_best = len(entries) - 1 - entries.index(best_entry(entries))
-                    if time.monotonic() >= deadline or since_best >= patience:
-                        break
+            if name in finished:
+                log.info("candidate %s is already finished", name)
+            elif {entry.family for entry in entries} != families:
                 self._cross_validate(name)
+            else:
+                since_best = len(entries) - 1 - entries.index(best_entry(entries))
+                fit, seconds_left = partial(self._cross_validate, name), deadline - time.monotonic()
+                if since_best >= patience or not finishes_in_time(self.spark, fit, seconds_left):
+                    break
             entries.append(self._entry(name, CANDIDATES[name].family, {name: 1.0}))
         return [*entries, self._vote([entry.candidate for entry in entries])]
 
     def _cross_validate(self, name: str) -> None:
         """Fit a candidate on all folds at once, and store its forecasts."""
+
         def forecast(fold: int) -> DataFrame:
             data = self.folds[fold]
             rows = self.panel.where(after(data.origin, data.horizon) & F.isnotnull("demand"))

@@ -16,6 +16,9 @@ from shelfcast.operators.ordering import first_rows
 
 N_SELECTION_STEPS = 15
 
+# Ensembles are chosen in memory, from a matrix with a cell for every pair of models.
+MAX_MODELS = 500
+
 
 def best_forecasts_per_series(newest: DataFrame, past_pairs: DataFrame) -> DataFrame:
     """Each series' newest forecasts from the model with the lowest past RMSE on that series."""
@@ -74,6 +77,8 @@ def error_products(pairs: DataFrame, models: Sequence[str]) -> ErrorProducts:
     """Measure `models` on pairs that hold one forecast per model, `id` and `date`."""
     models = sorted(models)
     size = len(models)
+    if size > MAX_MODELS:
+        raise ValueError(f"an ensemble is chosen from at most {MAX_MODELS} models")
     errors = F.sort_array(F.collect_list(F.struct("model_name", metrics.error().alias("error"))))
     points = (
         pairs.where(F.col("model_name").isin(models))

@@ -4,11 +4,13 @@ A series has at most one row per calendar day once its copies are gone. That bou
 grow with the number of series, is what makes it safe to give a whole series to one task.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# More stored rows than this, over fifty years of days, mean that a series is swollen with copies.
-MAX_SERIES_ROWS = 20_000
+
+def series_id() -> Column:
+    """The row's `id`, or else its item and store joined by an underscore; null if either is."""
+    return F.coalesce("id", F.concat("item_id", F.lit("_"), "store_id"))
 
 
 def by_series(order_by: str = "date") -> WindowSpec:
@@ -21,17 +23,13 @@ def series_so_far(order_by: str = "date") -> WindowSpec:
 
 
 def as_series(panel: DataFrame) -> DataFrame:
-    """Drop the copies from a panel as stored, leaving it partitioned by `id` and sorted by `date`.
+    """Drop the copies from a panel as stored, leaving it partitioned by `id`.
 
-    Copies are dropped in the shuffle and sort that later windows need anyway, which halves the data
-    moved. But all copies of a row would then meet in one task. So the series are counted first,
-    from the `id` column alone, and if any is swollen, copies are collapsed before they travel.
+    Every task gathers each series' distinct rows before they travel. So copies collapse however many
+    they are, within the one shuffle that later windows need anyway.
 
     A row without a date has no place in a series, and is left out.
     """
-    swollen = panel.groupBy("id").count().where(F.col("count") > MAX_SERIES_ROWS)
-    if not swollen.isEmpty():
-        panel = panel.distinct()
-    dated = panel.where(F.isnotnull("date"))
-    is_copy = F.lag("date").over(by_series()).eqNullSafe(F.col("date"))
-    return dated.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+    days = F.collect_set(F.struct(*panel.drop("id").columns)).alias("_days")
+    series = panel.where(F.isnotnull("date")).groupBy("id").agg(days)
+    return series.select("id", F.inline("_days")).select(*panel.columns)

@@ -1,20 +1,28 @@
 """Jobs that check, repair and encode series before model selection."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.defaults import HORIZON, MIN_HISTORY
 from shelfcast.functions.dates import year_positions
+from shelfcast.functions.numeric import flag
 from shelfcast.operators import conditioning
-from shelfcast.operators.categories import Vocabulary, sorted_codes
+from shelfcast.operators.categories import Vocabulary
+from shelfcast.operators.conditioning import Imputation
 from shelfcast.operators.panel import fill_events
+from shelfcast.operators.requests import check_requests, request_records
+from shelfcast.operators.series import series_id
 from shelfcast.operators.splits import up_to
 from shelfcast.plans.inputs import panel_cutoff, read_panel, read_series
 from shelfcast.plans.reporting import report, set_aside
-from shelfcast.sources.stored import store
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.stored import StoredTable, store
+from shelfcast.sources.tables import read_requests, read_table
 from shelfcast.sources.workspace import job_folder, materialize
 
+_ONE_HOT_COLUMNS = ("dept_id", "store_id", "event_name_1", "event_type_1")
+
 
 def validate_training_series(
     spark: SparkSession, data_dir: str, *, horizon: int = HORIZON, min_history: int = MIN_HISTORY
@@ -39,9 +47,11 @@ def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditioning.fill_gaps(panel, carried=["item_id", "store_id"])
 
 
-def impute_series_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_series_values(
+    spark: SparkSession, data_dir: str, *, imputation: Imputation = Imputation()
+) -> DataFrame:
     """Flag missing demand and prices, then fill them without looking ahead."""
-    return conditioning.impute(read_series(spark, data_dir, "demand", "sell_price"))
+    return conditioning.impute(read_series(spark, data_dir, "demand", "sell_price"), imputation)
 
 
 def drop_short_series(
@@ -54,19 +64,19 @@ def drop_short_series(
 ) -> DataFrame:
     """Remove the series with too little history to cross-validate on, and store a list of them."""
     panel = read_series(spark, data_dir, "demand")
-    length = conditioning.history_length(panel_cutoff(spark, data_dir, horizon))
-    series = materialize(panel.groupBy("id").agg(length.alias("n_history")))
+    cutoff = panel_cutoff(spark, data_dir, horizon)
+    counted = materialize(conditioning.with_history_length(panel, cutoff))
     is_short = F.col("n_history") < min_history
     folder = f"{job_folder(spark, output_dir)}/short_series"
-    set_aside(series.where(is_short), folder, "series are too short")
-    return panel.join(series.where(~is_short), "id")
+    short = counted.where(is_short).select("id", "n_history").distinct()
+    set_aside(short, folder, "series are too short")
+    return counted.where(~is_short)
 
 
 def series_time_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the series keys and the time axis into numeric features."""
     indexes = {"id": "series_index", "item_id": "item_index", "store_id": "store_index"}
-    series = read_table(spark, data_dir, "demand_panel").select(*indexes).distinct()
-    vocabulary = Vocabulary(materialize(sorted_codes(series, list(indexes))))
+    vocabulary = Vocabulary.learn(read_table(spark, data_dir, "demand_panel"), list(indexes))
     positions = {"time_index": conditioning.time_index(), **year_positions(F.col("date"))}
     panel = read_series(spark, data_dir, *indexes).withColumns(positions)
     return vocabulary.encode(panel, indexes).select("id", "date", *indexes.values(), *positions)
@@ -79,9 +89,10 @@ def category_codes(
     folder = job_folder(spark, output_dir)
     panel = fill_events(read_table(spark, data_dir, "demand_panel"))
     texts = [name for name, data_type in panel.dtypes if data_type == "string"]
-    codes = store(sorted_codes(panel, texts), f"{folder}/category_codes")
+    vocabulary = Vocabulary.learn(panel, texts).save(f"{folder}/category_codes")
+    codes = vocabulary.codes
     # Repeats matter to the counts but not to the codes, so the panel is shuffled only once.
-    coded = Vocabulary(codes).encode(panel.distinct(), {name: name for name in texts})
+    coded = vocabulary.encode(panel.distinct(), {name: name for name in texts})
     cells = store(coded, f"{folder}/coded_panel").unpivot([], texts, "column_name", "code")
     counts = cells.groupBy("column_name", "code").agg(F.count("*").alias("n_rows"))
     return codes.join(counts, ["column_name", "code"]).select(*codes.columns, "n_rows")
@@ -91,12 +102,12 @@ def one_hot_categories(
     spark: SparkSession, data_dir: str, *, horizon: int = HORIZON, output_dir: str | None = None
 ) -> DataFrame:
     """One-hot encode the panel's categories with a stored vocabulary of the training days."""
-    columns = ("dept_id", "store_id", "event_name_1", "event_type_1")
+    folder = f"{job_folder(spark, output_dir)}/one_hot_vocabulary"
     cutoff = panel_cutoff(spark, data_dir, horizon)
     training = fill_events(read_table(spark, data_dir, "demand_panel").where(up_to(cutoff)))
-    codes = sorted_codes(training, columns)
-    vocabulary = Vocabulary(store(codes, f"{job_folder(spark, output_dir)}/one_hot_vocabulary"))
-    return vocabulary.one_hot(fill_events(read_panel(spark, data_dir, *columns)), columns)
+    vocabulary = Vocabulary.learn(training, _ONE_HOT_COLUMNS).save(folder)
+    panel = fill_events(read_panel(spark, data_dir, *_ONE_HOT_COLUMNS))
+    return vocabulary.one_hot(panel, _ONE_HOT_COLUMNS)
 
 
 def condition_series(
@@ -105,17 +116,48 @@ def condition_series(
     *,
     horizon: int = HORIZON,
     min_history: int = MIN_HISTORY,
+    imputation: Imputation = Imputation(),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run the whole chain: drop short series, fill gaps, flag and impute, then index and encode."""
     cutoff = panel_cutoff(spark, data_dir, horizon)
     panel = read_series(spark, data_dir, "demand", "sell_price", "event_type_1")
-    repaired = conditioning.repair(conditioning.drop_short(panel, cutoff, min_history))
+    repaired = conditioning.repair(conditioning.drop_short(panel, cutoff, min_history), imputation)
     positions = {"time_index": conditioning.time_index(), "day_of_week": F.weekday("date")}
     repaired = materialize(repaired.withColumns(positions))
     folder = f"{job_folder(spark, output_dir)}/conditioning_codes"
-    vocabulary = Vocabulary(store(conditioning.learn_codes(repaired, cutoff), folder))
+    vocabulary = conditioning.learn_codes(repaired, cutoff).save(folder)
     return conditioning.apply_codes(repaired, vocabulary).select(
         *("id", "date", "demand", "sell_price", "demand_missing", "price_missing", "series_index"),
         *("time_index", "day_of_week", "event_code", "event_one_hot"),
     )
+
+
+def condition_score_requests(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Encode the records of valid requests with the codes that were stored for training.
+
+    A code table that `output_dir` lacks is learned from the panel first. Nothing is learned from the
+    requests: an unseen series, item or store gets null, an unseen event type -1, and `n_unseen`
+    counts the values without a one-hot slot. A missing price is flagged.
+    """
+    folder = job_folder(spark, output_dir)
+
+    def stored(name: str, learn: Callable[..., DataFrame]) -> Vocabulary:
+        if not StoredTable(spark, f"{folder}/{name}").exists():
+            learn(spark, data_dir, output_dir=folder)
+        return Vocabulary.load(spark, f"{folder}/{name}")
+
+    records = fill_events(request_records(check_requests(read_requests(spark, data_dir))))
+    records = records.withColumns({"id": series_id(), "price_missing": flag(F.isnull("sell_price"))})
+    records = conditioning.apply_codes(records, stored("conditioning_codes", condition_series))
+    codes = {"item_id": "item_code", "store_id": "store_code"}
+    records = stored("category_codes", category_codes).encode(records, codes)
+    records = stored("one_hot_vocabulary", one_hot_categories).one_hot(records, _ONE_HOT_COLUMNS)
+    return records.select(
+        *("request_id", "record_no", "id", "date", "sell_price", "price_missing", "series_index"),
+        *codes.values(),
+        F.weekday("date").alias("day_of_week"),
+        *("event_code", "event_one_hot", "hot_slots", "n_slots", "n_unseen"),
+    )

@@ -129,7 +129,8 @@ def select_ensemble_weights(
 ) -> DataFrame:
     """Learn ensemble weights by adding the most helpful model step by step; store the best ones."""
     names = read_table(spark, data_dir, "candidate_forecasts").select("model_name").distinct()
-    models = sorted(name for (name,) in names.collect())
+    # One name too many is enough for the measuring to refuse them all.
+    models = sorted(name for (name,) in names.limit(ensembles.MAX_MODELS + 1).collect())
     products = ensembles.error_products(_read_pairs(spark, data_dir), models)
     steps = ensembles.select_members(products, n_steps)
     best = ensembles.best_weights(steps)

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import sum_or_zero, total_revenue
 from shelfcast.operators.narrowing import column_ranges, narrow_integers
 from shelfcast.operators.panel import count_days, daily_panel, sample_panel
+from shelfcast.operators.series import series_id
+from shelfcast.plans.reporting import set_aside
 from shelfcast.session import run_concurrently
 from shelfcast.sources.literals import small_table
 from shelfcast.sources.schemas import DOUBLE, TEXT, schema_of
 from shelfcast.sources.stored import StoredTable, store
-from shelfcast.sources.tables import read_raw_sources
+from shelfcast.sources.tables import read_partial_table, read_raw_sources
 from shelfcast.sources.workspace import job_folder
 
 _COLUMN_RANGES = schema_of(
@@ -54,6 +56,21 @@ def prepare_full_panel(
     return table.overwrite(panel, before_commit=check_row_count).read()
 
 
+def identify_panel_series(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Store a panel that names its series only by item and store in the form that all jobs take.
+
+    `id` is derived wherever it is absent or null, and other absent columns become null. Repeated
+    rows are stored once. Rows that name no series are set aside.
+    """
+    folder = job_folder(spark, output_dir)
+    panel = read_partial_table(spark, data_dir, "demand_panel").withColumn("id", series_id())
+    panel = panel.distinct()
+    set_aside(panel.where(F.isnull("id")), f"{folder}/unnamed_rows", "rows name no series")
+    return store(panel.where(F.isnotnull("id")), f"{folder}/demand_panel")
+
+
 def narrow_numeric_types(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

@@ -11,8 +11,17 @@ from shelfcast.functions.dates import days_since
 from shelfcast.models.baselines import coming_days
 from shelfcast.models.candidates import CANDIDATES, input_columns
 from shelfcast.models.forecaster import ServedModel
-from shelfcast.models.selection import ModelSearch, best_entry, leaderboard
-from shelfcast.models.tracking import ModelRegistry, Run, RunLog, fingerprint, stable_id, utc_now
+from shelfcast.models.selection import Entry, ModelSearch, best_entry, leaderboard
+from shelfcast.models.tracking import (
+    Metric,
+    ModelRegistry,
+    Outcome,
+    Run,
+    RunLog,
+    fingerprint,
+    stable_id,
+    utc_now,
+)
 from shelfcast.operators import runs, scoring, splits
 from shelfcast.operators.conditioning import series_checks
 from shelfcast.operators.evaluation import regression_scores
@@ -42,9 +51,10 @@ def select_forecast_model(
     """Cross-validate per-series models, regressors and their ensemble; register the best, refitted.
 
     Series that fail validation are listed but don't stop the search: repeats are dropped, and the
-    regressors, which learn from gap-filled and imputed series, leave short ones out. The whole
-    leaderboard is stored, and the best candidate of each family is returned. The panel's last
-    `horizon` days are never looked at.
+    regressors, which learn from gap-filled and imputed series, leave short ones out. Per-series
+    models skip unknown days instead, since an imputed 0 would drag their level down. Every candidate
+    is logged as a run, the whole leaderboard is stored, and the best candidate of each family is
+    returned. The panel's last `horizon` days are never looked at.
     """
     folder, started_at = job_folder(spark, output_dir), utc_now()
     origin = panel_cutoff(spark, data_dir, horizon)
@@ -60,20 +70,21 @@ def select_forecast_model(
     entries = search.run(list(CANDIDATES), dt.timedelta(minutes=time_limit_minutes), patience)
     ranked = store(leaderboard(spark, entries), f"{folder}/leaderboard")
 
+    def run_of(entry: Entry) -> Run:
+        run_id = stable_id(search_id, entry.candidate, entry.weights)
+        return Run(run_id, search_id, model_name, runs.AUTOMATIC, entry.candidate, (), started_at)
+
+    def outcome_of(entry: Entry, path: str | None) -> Outcome:
+        by_fold = (Metric("fold_nrmse", score.nrmse, score.fold) for score in entry.folds)
+        return Outcome(run_of(entry), [run_of(entry).score(entry.mean_nrmse), *by_fold], path)
+
     winner, registry = best_entry(entries), ModelRegistry(spark, folder)
-    run = Run(
-        run_id=stable_id(search_id, winner.candidate, winner.weights),
-        search_id=search_id,
-        experiment=model_name,
-        search_kind=runs.AUTOMATIC,
-        algorithm=winner.candidate,
-        started_at=started_at,
-    )
-    if not registry.has_run(model_name, run.run_id):
+    if not registry.has_run(model_name, run_of(winner).run_id):
         path = registry.save(ServedModel.train(as_stored, origin, winner.weights, horizon))
-        RunLog(spark, folder).finish(run, [run.score(winner.mean_nrmse)], path)
+        outcomes = [outcome_of(entry, path if entry is winner else None) for entry in entries]
+        RunLog(spark, folder).finish_all(outcomes)
         description = f"{winner.candidate}, best of {len(entries)} candidates"
-        registry.register(model_name, path, description, run.run_id)
+        registry.register(model_name, path, description, run_of(winner).run_id)
     return ranked.where("leads_family").drop("leads_family")
 
 

@@ -1,5 +1,7 @@
 """The Spark session that the command line uses, and helpers for working with any session."""
 
+import threading
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -35,3 +37,30 @@ def run_concurrently[T, R](
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def finishes_in_time(spark: SparkSession, work: Callable[[], None], seconds: float) -> bool:
+    """Call `work` unless the time is up, and cancel its Spark jobs once it is."""
+    if seconds <= 0:
+        return False
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    ended, overdue = threading.Event(), threading.Event()
+
+    def watch() -> None:
+        # The work may be between two jobs when the time runs out, so cancelling is repeated.
+        while not ended.wait(0.05 if overdue.is_set() else seconds):
+            overdue.set()
+            context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        work()
+    except Exception:
+        if not overdue.is_set():
+            raise
+        return False
+    finally:
+        ended.set()
+        context.removeJobTag(tag)
+    return True

@@ -38,6 +38,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _read(spark, data_dir, name, schemas.TABLES[name])
 
 
+def read_partial_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A source table whose files may lack some of its columns, which are then null."""
+    schema = schemas.TABLES[name]
+    columns = map(str.lower, _read(spark, data_dir, name, None).columns)
+    present = [schema[column] for column in columns if column in schema.names]
+    return _read(spark, data_dir, name, StructType(present)).to(schema)
+
+
 def read_sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide sales table. It gains a column every day, so only its width comes from the files."""
     names = _read(spark, data_dir, "sales_wide", None).columns

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.catalog import JOBS
 from shelfcast.definitions import sql_definitions
-from shelfcast.operators.categories import Vocabulary, sorted_codes
+from shelfcast.operators import categories
+from shelfcast.operators.categories import Vocabulary
 from shelfcast.operators.ordering import OrderedGroups, cumulative_counts, exact_quantile
 from shelfcast.sources.literals import small_table
 from shelfcast.sources.schemas import INT, TEXT, schema_of
@@ -55,11 +56,12 @@ def test_quantiles_are_exact(rows, skewed, share):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
-def test_codes_apply_with_and_without_a_broadcast(spark, broadcast_bytes):
+def test_codes_apply_with_and_without_a_broadcast(spark, monkeypatch, broadcast_bytes):
     def texts(values):
         return small_table(spark, ({"text": value} for value in values), schema_of(text=TEXT))
 
-    vocabulary = Vocabulary(sorted_codes(texts(TEXTS), ["text"]).checkpoint(), broadcast_bytes)
+    monkeypatch.setattr(categories, "BROADCAST_BYTES", broadcast_bytes)
+    vocabulary = Vocabulary.learn(texts(TEXTS), ["text"])
     encoded = vocabulary.encode(texts([*TEXTS, "unseen", None]), {"text": "code"})
     codes = {text: code for code, text in enumerate(sorted(TEXTS))}
     assert dict(encoded.collect()) == codes | {"unseen": None, None: None}

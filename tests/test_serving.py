@@ -3,21 +3,27 @@
 import datetime as dt
 import json
 import math
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.definitions import sql_definitions
+from shelfcast.models.boosting import BoostingSettings, fit_boosted
 from shelfcast.models.candidates import CANDIDATES
 from shelfcast.models.forecaster import Forecaster, ServedModel
 from shelfcast.models.selection import ENSEMBLE, ModelSearch
 from shelfcast.models.tracking import ModelRegistry
 from shelfcast.operators.splits import after, stepped_cutoffs
 from shelfcast.plans import serving
-from shelfcast.plans.deployment import SERVED_MODEL, Deployment
+from shelfcast.plans.deployment import BOOSTED_MODEL, SERVED_MODEL, Deployment
+from shelfcast.plans.experiments import top_runs_per_experiment
+from shelfcast.plans.features import build_feature_table
 from shelfcast.plans.inputs import panel_cutoff, read_panel
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import read_table
+from shelfcast.streaming.scoring import stream_score_requests
 from tests import awkward, by_hand
 from tests.building import day, read_rows, write_tables
 from tests.comparing import assert_same_rows, frame, naive_rmse, rmse, run_sql
@@ -26,6 +32,10 @@ HELD_OUT = """
     SELECT DISTINCT id, date, item_id, store_id FROM demand_panel
     WHERE date > (SELECT max(date) - 28 FROM demand_panel)"""
 
+FAULTY_SERIES = """
+    SELECT id FROM demand_panel WHERE date <= (SELECT max(date) - 28 FROM demand_panel)
+    GROUP BY id HAVING count(*) > count(DISTINCT date) OR count(demand) < 85"""
+
 
 def test_the_selected_model_beats_the_baselines_and_can_be_deployed(spark, medium_data, output):
     leaders = frame(serving.select_forecast_model(spark, medium_data, output_dir=output))
@@ -36,7 +46,13 @@ def test_the_selected_model_beats_the_baselines_and_can_be_deployed(spark, mediu
     np.testing.assert_allclose(leaders.mean_nrmse, means)
     assert leaders.is_best.equals(leaders.mean_nrmse == leaders.mean_nrmse.min())
     assert leaders.mean_nrmse.max() < baselines.mean_nrmse.min()
-    assert StoredTable(spark, f"{output}/leaderboard").read().count() > len(leaders)
+    board = frame(StoredTable(spark, f"{output}/leaderboard").read())
+    assert len(board) > len(leaders)
+    top_runs = frame(top_runs_per_experiment(spark, output)).set_index("algorithm").nrmse
+    assert dict(top_runs) == dict(board.groupby("candidate").mean_nrmse.first().nsmallest(10))
+    faulty = StoredTable(spark, f"{output}/faulty_series").read().select("id")
+    assert faulty.count() > 0
+    assert_same_rows(faulty, run_sql(medium_data, FAULTY_SERIES))
 
     forecasts = serving.forecast_and_evaluate(
         spark, medium_data, deployment=Deployment(model_version=1), output_dir=output
@@ -47,6 +63,39 @@ def test_the_selected_model_beats_the_baselines_and_can_be_deployed(spark, mediu
     assert scores.rmse < 0.9 * naive_rmse(medium_data, rows)
 
 
+def test_the_winner_answers_for_the_days_after_the_panel(spark, awkward_data, output, monkeypatch):
+    monkeypatch.setattr(serving, "CANDIDATES", ["seasonal_naive", "linear_trend"])
+    serving.select_forecast_model(spark, awkward_data, output_dir=output)
+    registry = ModelRegistry(spark, output)
+    weights = Deployment(model_version=1).load(registry, awkward_data).forecaster.weights
+    assert "weekly_profile" not in weights
+
+    coming = serving.forecast_coming_days(spark, awkward_data, output_dir=output)
+    panel = read_table(spark, awkward_data, "demand_panel")
+    winner = ServedModel.train(panel, day(awkward.N_PANEL_DAYS), weights).forecaster
+    assert_same_rows(coming, winner.predict(coming.drop("predicted")))
+    expected = frame(coming).set_index(["store_id", "item_id", "date"]).predicted
+    batch = serving.score_request_batch(spark, awkward_data, output_dir=output)
+    replies = [row for answer in batch.collect() for row in by_hand.read_reply(answer.reply)]
+    streamed = stream_score_requests(spark, awkward_data, output_dir=output).collect()
+    for rows in (replies, streamed):
+        answered = [row for row in rows if row["status"] == "ok"]
+        wanted = [expected[row["store_id"], row["item_id"], row["date"]] for row in answered]
+        assert answered and [row["forecast"] for row in answered] == pytest.approx(wanted)
+    assert registry.latest_version(SERVED_MODEL) == 2
+    assert Deployment().load(registry, awkward_data, 28).forecaster.weights == pytest.approx(weights)
+
+
+def test_the_scorer_refuses_a_tree_model(spark, small_data, output):
+    registry = ModelRegistry(spark, output)
+    model = fit_boosted(build_feature_table(spark, small_data), BoostingSettings(2, max_rounds=1))
+    registry.register(BOOSTED_MODEL, registry.save(model), "one stump")
+    with pytest.raises(ValueError, match="holds a tree model"):
+        serving.score_request_batch(
+            spark, small_data, deployment=Deployment(BOOSTED_MODEL), output_dir=output
+        )
+
+
 def test_selection_on_an_empty_panel_scores_nothing(spark, empty_data):
     leaders = frame(serving.select_forecast_model(spark, empty_data, time_limit_minutes=0))
     assert list(leaders.n_rows) == [0] * 9
@@ -75,6 +124,20 @@ def test_a_search_stops_in_time_and_keeps_what_it_finished(spark, small_data, ou
     assert sorted(fitted) == sorted(candidates * 2)
 
 
+def test_the_time_limit_cancels_a_running_candidate(spark, small_data, output, monkeypatch):
+    def fit_endlessly(data, weights):
+        spark.range(10**15).agg(F.max(F.xxhash64("id"))).collect()
+
+    cutoffs = stepped_cutoffs(panel_cutoff(spark, small_data, 28), n_steps=1)
+    search = ModelSearch(read_panel(spark, small_data, "demand"), cutoffs, 28, output)
+    search.run(["weekly_profile"], dt.timedelta(0), patience=9)
+    monkeypatch.setattr(Forecaster, "fit", fit_endlessly)
+    started = time.monotonic()
+    entries = search.run(["weekly_profile", "linear_trend"], dt.timedelta(seconds=3), patience=9)
+    assert [entry.candidate for entry in entries] == ["weekly_profile", ENSEMBLE]
+    assert time.monotonic() - started >= 3
+
+
 def test_a_vote_of_all_candidates_survives_saving(spark, awkward_data, output):
     origin = day(awkward.N_PANEL_DAYS - 28)
     panel = read_table(spark, awkward_data, "demand_panel")
@@ -158,6 +221,18 @@ def test_forecasts_survive_the_round_trip(spark, any_data):
     np.testing.assert_allclose(rows.forecast, rows.direct_forecast, rtol=1e-12, equal_nan=False)
 
 
+def test_round_trips_that_fail_are_set_aside(spark, awkward_data, output):
+    registry, panel = ModelRegistry(spark, output), read_table(spark, awkward_data, "demand_panel")
+    outdated = ServedModel.train(panel, day(awkward.N_PANEL_DAYS - 29), {"moving_average": 1.0})
+    pinned = Deployment(model_version=registry.register(SERVED_MODEL, registry.save(outdated), "old"))
+    serving.scoring_round_trip(spark, awkward_data, deployment=pinned, output_dir=output)
+    failed = StoredTable(spark, f"{output}/failed_round_trips").read().collect()
+    rows = read_rows(awkward_data, "demand_panel")
+    out_of_reach = {row["id"] for row in rows if row["date"] == day(awkward.N_PANEL_DAYS)}
+    assert failed and sorted(row.request_id for row in failed) == sorted(out_of_reach)
+    assert all("date not within 28 days" in row.message for row in failed)
+
+
 def test_the_coming_days_are_forecast_as_the_scorer_would(spark, awkward_data):
     coming = frame(serving.forecast_coming_days(spark, awkward_data))
     assert len(coming) == 28 * len({row["id"] for row in read_rows(awkward_data, "demand_panel")})

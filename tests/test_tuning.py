@@ -7,12 +7,14 @@ from dataclasses import replace
 import pytest
 
 from shelfcast.models.boosting import BoostingSettings, ValidationSplit
-from shelfcast.models.search_space import SEARCH_SPACE
+from shelfcast.models.search_space import SEARCH_SPACE, propose_settings, tuning_trials
 from shelfcast.models.tracking import ModelRegistry
 from shelfcast.plans.deployment import BOOSTED_MODEL
 from shelfcast.plans.experiments import bayesian_next_trials, best_run_per_search
 from shelfcast.plans.pooled_forecasts import compare_models_on_holdout
 from shelfcast.plans.training import tune_boosted_model
+from shelfcast.sources.literals import small_table
+from shelfcast.sources.schemas import RUN_METRICS, TRAINING_RUNS
 from tests.building import write_tables
 from tests.comparing import assert_same_rows, frame, run_sql
 
@@ -61,11 +63,11 @@ def test_proposals_move_towards_a_planted_optimum(spark, tmp_path):
 def test_a_stopped_search_resumes_and_registers_its_winner(spark, small_data, output, monkeypatch):
     fit, started = ValidationSplit.fit, []
 
-    def fit_briefly_and_fail_once(split, settings, tree_budget):
+    def fit_briefly_and_fail_once(split, settings):
         started.append(settings)
         if started.index(settings) == 5 and started.count(settings) == 1:
             raise ConnectionError
-        return fit(split, replace(settings, max_rounds=2), tree_budget)
+        return fit(split, replace(settings, max_rounds=2))
 
     monkeypatch.setattr(ValidationSplit, "fit", fit_briefly_and_fail_once)
     options = {"n_trials": 8, "output_dir": output}
@@ -83,5 +85,14 @@ def test_a_stopped_search_resumes_and_registers_its_winner(spark, small_data, ou
     (winner,) = best_run_per_search(spark, output).collect()
     (version,) = ModelRegistry(spark, output).versions(BOOSTED_MODEL).collect()
     assert (winner.nrmse, winner.run_id) == (trials.nrmse.min(), version.run_id)
-    scores = compare_models_on_holdout(spark, small_data, boosted_version=1, output_dir=output)
-    assert frame(scores).set_index("model_name").r2[BOOSTED_MODEL] > 0
+    scores = frame(compare_models_on_holdout(spark, small_data, output_dir=output))
+    boosted = scores.set_index("model_name").loc[BOOSTED_MODEL]
+    assert boosted.r2 > 0 and boosted.model_version == version.model_version
+    assert ModelRegistry(spark, output).latest_version(BOOSTED_MODEL) == version.model_version
+
+
+def test_long_fits_are_proposed_at_every_learning_rate(spark):
+    no_trials = tuning_trials(*(small_table(spark, [], table) for table in (TRAINING_RUNS, RUN_METRICS)))
+    proposals = frame(propose_settings(spark.range(1).toDF("search_id"), no_trials, 256))
+    longest = proposals.groupby("learning_rate").max_rounds.max()
+    assert len(longest) == 9 and longest.min() > 1500
