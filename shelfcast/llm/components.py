@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import map_partitions
+from shelfcast.llm.joins import broadcast_if_small
 from shelfcast.llm.words import scramble
 from shelfcast.sources.workspace import materialize
 
@@ -40,7 +41,7 @@ def _contract(round_no: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict
 def relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Replace every value of the column `component` that is a `node` of `components`."""
     renames = components.select(F.col("node").alias("component"), F.col("component").alias("to"))
-    joined = rows.join(renames, "component", "left")
+    joined = rows.join(broadcast_if_small(renames, row_bytes=48), "component", "left")
     return joined.withColumn("component", F.coalesce("to", "component")).select(*rows.columns)
 
 

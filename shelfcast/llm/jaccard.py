@@ -157,11 +157,15 @@ class JaccardJoin:
         links = self._verified(self._pairs_with_leaders(entries), sets, documents)
         labels = materialize(relabel(_singletons(sets), connected_components(links)))
         links = self._verified(self._open_pairs(entries, labels), sets, documents)
-        bridges = links.select("a_component", "b_component").toDF("a", "b").distinct()
-        labels = materialize(relabel(labels, connected_components(bridges)))
-        first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("first")
-        named = labels.join(labels.groupBy("component").agg(first), "component")
-        names = named.select("digest", F.col("key.doc_id").alias("class_id"), "first")
+        bridges = links.select("a_component", "b_component").toDF("a", "b")
+        labels = relabel(labels, connected_components(bridges))
+        groups = labels.groupBy("component").agg(_first_key("first"), F.count("*").alias("n_sets"))
+        firsts = broadcast_if_small(groups.where(F.col("n_sets") > 1), row_bytes=80)
+        names = labels.join(firsts, "component", "left").select(
+            "digest",
+            F.col("key.doc_id").alias("class_id"),
+            F.coalesce("first", "key").alias("first"),
+        )
         return profiles.select("key", "digest", "size").join(names, "digest", "left")
 
     def _profiles(self, documents: DataFrame) -> DataFrame:
@@ -197,9 +201,8 @@ class JaccardJoin:
     @staticmethod
     def _distinct_sets(profiles: DataFrame) -> DataFrame:
         """One row per non-empty set, with a `set_id` and the `key` of its first document."""
-        first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias("key")
         same = (F.first(name).alias(name) for name in profiles.drop("key", "digest").columns)
-        sets = profiles.where(F.col("size") > 0).groupBy("digest").agg(first, *same)
+        sets = profiles.where(F.col("size") > 0).groupBy("digest").agg(_first_key("key"), *same)
         return materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
     def _boundary(self, sets: DataFrame) -> int:
@@ -266,7 +269,8 @@ class JaccardJoin:
         """At most one candidate per set: the leader of most of its lists."""
         leader = F.min(F.struct("entry.position", "entry"))["entry"].alias("b")
         entries = entries.where(F.col("list_length") > 2)
-        meetings = entries.join(entries.groupBy("list_id").agg(leader), "list_id")
+        leaders = broadcast_if_small(entries.groupBy("list_id").agg(leader), row_bytes=96)
+        meetings = entries.join(leaders, "list_id")
         others = meetings.withColumnRenamed("entry", "a").where("a.set_id != b.set_id")
         return self._candidates(others).groupBy("a").agg(F.max_by("b", "votes").alias("b"))
 
@@ -320,6 +324,11 @@ class JaccardJoin:
         return pairs.where(linked).drop("a_text", "b_text")
 
 
+def _first_key(name: str) -> Column:
+    """The aggregate that finds the smallest `key`, taking one with a null id last."""
+    return F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias(name)
+
+
 def _singletons(sets: DataFrame) -> DataFrame:
     """Every set as a `component` of its own."""
     return sets.select("set_id", "digest", "key", F.col("set_id").alias("component"))
