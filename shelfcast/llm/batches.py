@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_SIZE = 4 << 20
+SLICE_SIZE = 2 << 20
 
 
 def _slices(values: pa.Array) -> Iterator[slice]:
@@ -29,8 +29,8 @@ def _slices(values: pa.Array) -> Iterator[slice]:
 
 
 def _ship_code() -> None:
-    # The code travels with the tasks, so executors don't need this package installed. Such code must
-    # refer to functions by name: naming one of the package's modules would send all of it.
+    # The code travels with the tasks, so executors don't need this package installed. Such code
+    # must refer to functions by name: naming one of the package's modules would send all of it.
     cloudpickle.register_pickle_by_value(import_module("shelfcast"))
 
 
@@ -39,7 +39,9 @@ def column_function(compute: Callable[..., pa.Array], result_type: str) -> Calla
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         parts = (compute(*(column[rows] for column in columns)) for rows in _slices(columns[0]))
-        return pa.concat_arrays(list(parts))
+        result = pa.concat_arrays(list(parts))
+        pa.default_memory_pool().release_unused()
+        return result
 
     _ship_code()
     return F.arrow_udf(in_slices, result_type)
@@ -52,7 +54,10 @@ def map_partitions(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_batches(batches):
-        return (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in compute(batches))
+        for columns in compute(batches):
+            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # A worker outlives its task, and would otherwise sit idle on the memory of its peak.
+        pa.default_memory_pool().release_unused()
 
     _ship_code()
     return rows.mapInArrow(as_batches, schema)
