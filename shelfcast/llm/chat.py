@@ -76,9 +76,9 @@ class ChatFormatter:
 
         The system turn is a conversation's first, if it has that role. No turn is ever cut: one too
         long for the budget gets a window above it, shared only with the system turn. Every row is a
-        turn, repeated ones too. They are ordered by `turn`, null last, then by role and text. A null
-        role or text is empty, and rows without `conv_id` form one conversation. Other columns are
-        ignored.
+        turn, repeated ones too. They are ordered by `turn`, null last, then by role and text. A
+        null role or text is empty, and rows without `conv_id` form one conversation. Other columns
+        are ignored.
         """
         role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
         rows = turns.select(
@@ -194,6 +194,8 @@ def _render(turns: Column, n_repeated: Column) -> Column:
 
         offsets = prefix_scan(F.transform(written, lambda turn: F.length(turn["text"])))
         targets = F.filter(bind(offsets, spans), lambda span: span["start"].isNotNull())
-        return F.struct(F.array_join(written["text"], "").alias("text"), targets.alias("loss_spans"))
+        return F.struct(
+            F.array_join(written["text"], "").alias("text"), targets.alias("loss_spans")
+        )
 
     return bind(F.transform(turns, write), join)

@@ -48,7 +48,8 @@ def _best_condition(features: pd.DataFrame, is_target: np.ndarray) -> Condition
             cut = gains.argmax()
             merit = (gains[cut], (values[cut + 1] - values[cut]) / np.ptp(values))
             if merit > best_merit:
-                best, best_merit = Condition(name, above, float(values[cut : cut + 2].mean())), merit
+                threshold = float(values[cut : cut + 2].mean())
+                best, best_merit = Condition(name, above, threshold), merit
     return best
 
 

@@ -20,7 +20,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import binary_array, bounds_of, column_function, map_partitions, text_slices, utf8_bytes
+from shelfcast.llm.batches import (
+    binary_array,
+    bounds_of,
+    column_function,
+    map_partitions,
+    text_slices,
+    utf8_bytes,
+)
 from shelfcast.llm.words import scramble
 
 # Bytes in a feature, and windows in a neighbourhood. A power of two.
@@ -177,7 +184,8 @@ def _compare(first: bytes, second: bytes) -> float:
             if (overlap := (a & b).bit_count()) > chance:
                 most = min(n_a, n_b)
                 shared = most * ((overlap - chance) / (most - chance))
-                best_ours[i], best_theirs[j] = max(best_ours[i], shared), max(best_theirs[j], shared)
+                best_ours[i] = max(best_ours[i], shared)
+                best_theirs[j] = max(best_theirs[j], shared)
     return (sum(best_ours) + sum(best_theirs)) / sum(n for _, n in ours + theirs)
 
 

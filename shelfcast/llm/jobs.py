@@ -76,7 +76,7 @@ def near_duplicate_components(
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as `kind:start:end`, with counts and a digest of the patterns' own."""
+    """Every document's secrets as `kind:start:end`, with counts and a digest of the matches."""
     kinds = [pattern.kind for pattern in secret_scan.PATTERNS]
 
     def of_kind(*wanted: str) -> Column:
@@ -112,7 +112,10 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_documents(
-    documents: DataFrame, tokenizer: str = "byte_bpe_50k.json", capacity: int = 1024, end_id: int = 2
+    documents: DataFrame,
+    tokenizer: str = "byte_bpe_50k.json",
+    capacity: int = 1024,
+    end_id: int = 2,
 ) -> DataFrame:
     """The sequence and offset of every piece, with a checksum of its ids in place of the ids."""
     pieces = cut_into_pieces(documents, tokenizer_file(tokenizer), capacity, end_id)

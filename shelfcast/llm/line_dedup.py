@@ -5,8 +5,8 @@ in it varies. Two lines within `k` edits become equal once at most `k` words are
 (Bocek, Hunt and Stiller, 2007). Lines emit those variants as hashes, equal variants are joined, and
 the distance of every pair found is verified.
 
-Two exact shortcuts keep that affordable. Equal lines are merged first. And since `k` edits leave one
-of `k + 1` segments untouched, a line that shares no such anchor with another emits no variants.
+Two exact shortcuts keep that affordable. Equal lines are merged first. And since `k` edits leave
+one of `k + 1` segments untouched, a line that shares no such anchor with another emits no variants.
 """
 
 from collections.abc import Iterator
@@ -35,9 +35,8 @@ def within_edits(a: list, b: list, max_edits: int) -> bool:
     same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), None)
     if same is None:
         return abs(len(a) - len(b)) <= max_edits
-    return max_edits > 0 and any(
-        within_edits(a[same + i :], b[same + j :], max_edits - 1) for i, j in ((1, 1), (1, 0), (0, 1))
-    )
+    rests = ((a[same + i :], b[same + j :]) for i, j in ((1, 1), (1, 0), (0, 1)))
+    return max_edits > 0 and any(within_edits(*rest, max_edits - 1) for rest in rests)
 
 
 def _deletions(
@@ -52,7 +51,8 @@ def _deletions(
     for start in range(0, bounds[-1], _VARIANTS_AT_ONCE):
         numbers = np.arange(start, min(start + _VARIANTS_AT_ONCE, bounds[-1]))
         parents = np.searchsorted(bounds, numbers, side="right") - 1
-        longer = np.column_stack([deleted[parents], first_free[parents] + numbers - bounds[parents]])
+        added = first_free[parents] + numbers - bounds[parents]
+        longer = np.column_stack([deleted[parents], added])
         yield from _deletions(lines[parents], longer, sizes, n_more - 1)
 
 
@@ -109,7 +109,7 @@ class LineDedup:
         return rows.withColumns(changes).drop(found)
 
     def repeated_lines(self, documents: DataFrame) -> DataFrame:
-        """The `place` of every line that goes, at times twice: its document's `key` and `line_no`."""
+        """The `place` of every line that goes, at times twice: a `key` and a `line_no`."""
         texts = documents.select(document_key().alias("key"), "text")
         schema = f"key {DOCUMENT_KEY_TYPE}, line_no int, digest binary, anchors array<long>"
         lines = map_partitions(texts, self._describe_lines, schema)
@@ -132,10 +132,11 @@ class LineDedup:
             hashes, worded = words.hashes(), np.flatnonzero(np.diff(words.bounds))
             bounds = np.append(words.bounds[worded], len(hashes))
             owner = owners(line_bounds)[worded]
+            digests = [xxhash.xxh3_128_digest(hashes[i:j]) for i, j in pairwise(bounds.tolist())]
             yield {
                 "key": batch["key"].take(owner),
                 "line_no": worded - line_bounds[owner],
-                "digest": [xxhash.xxh3_128_digest(hashes[i:j]) for i, j in pairwise(bounds.tolist())],
+                "digest": digests,
                 "anchors": self._anchors(SpanHashes(hashes), bounds),
             }
 
@@ -147,12 +148,12 @@ class LineDedup:
         is rounded down to three binary digits, so that both cases mostly agree.
         """
         starts, ends, k = bounds[:-1], bounds[1:], self.max_edits
-        anchors, valid, previous = [], [], 0
+        anchors, valid, previous, shifts = [], [], 0, range(-k, k + 1)
         for shortfall in range(k + 1):
             shorter = ends - starts - shortfall
             width = np.maximum(shorter // (k + 1), 1)
             width -= width % (1 << np.maximum(np.frexp(width)[1] - 3, 0))
-            inner = ((j, starts + j * width + shift) for j in range(1, k) for shift in range(-k, k + 1))
+            inner = ((j, starts + j * width + shift) for j in range(1, k) for shift in shifts)
             for segment, start in [(0, starts), *inner, (k, ends - width)][: None if k else 1]:
                 start = np.clip(start, starts, ends - width)
                 anchors.append(spans.of(start, start + width, placed_at=segment).view(np.int64))

@@ -13,7 +13,8 @@ class CharacterMap:
     """A model's compiled replacement rules.
 
     The format is a byte count, a double-array trie of that size whose keys are the sequences to
-    replace, and the replacements, each ended by a zero byte. A key's value is the offset of its own.
+    replace, and the replacements, each ended by a zero byte. A key's value is the offset of its
+    own.
     """
 
     def __init__(self, compiled: bytes):

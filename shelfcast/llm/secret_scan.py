@@ -148,8 +148,8 @@ def _entropy_spans(text: Column, allow_list: Sequence[str]) -> Column:
 def secret_spans(text: Column | str, allow_list: Sequence[str] = ALLOW_LIST) -> Column:
     """All secrets in a whole text, as `kind`, `start` and exclusive `end` in code points.
 
-    They are ordered by start, then by kind as `PATTERNS` and `CLASSES` list them. Spans of different
-    kinds may overlap. A null or empty text has none.
+    They are ordered by start, then by kind as `PATTERNS` and `CLASSES` list them. Spans of
+    different kinds may overlap. A null or empty text has none.
     """
 
     def scan(whole: Column) -> Column:
@@ -163,7 +163,7 @@ def secret_spans(text: Column | str, allow_list: Sequence[str] = ALLOW_LIST) ->
 
 
 def mask_spans(text: Column | str, spans: Column, mask: str) -> Column:
-    """`text` with one `mask` in place of every group of overlapping spans, given by their starts."""
+    """`text` with one `mask` for every group of overlapping `spans`, which are in order."""
 
     def rewrite(parts: Column) -> Column:
         characters, covered = parts["characters"], parts["covered"]

@@ -8,7 +8,6 @@ back. The ids are exactly those of the `sentencepiece` library.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
@@ -19,7 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from shelfcast.llm.batches import binary_array, bounds_of, column_function, map_partitions, owners, text_slices
+from shelfcast.llm.batches import (
+    binary_array,
+    bounds_of,
+    column_function,
+    map_partitions,
+    owners,
+    text_slices,
+)
 from shelfcast.llm.normalization import WORD_MARK, CharacterMap, Normalizer
 from shelfcast.llm.words import WordCache, Words
 
@@ -32,9 +38,10 @@ class _Encoder:
         if model.trainer_spec.treat_whitespace_as_suffix:
             raise ValueError("models that mark the ends of words are not supported")
         rules = model.normalizer_spec
+        user_defined = (entry for entry in model.pieces if entry.type == entry.USER_DEFINED)
         self._normalizer = Normalizer(
             CharacterMap(rules.precompiled_charsmap),
-            tuple(entry.piece.encode() for entry in model.pieces if entry.type == entry.USER_DEFINED),
+            tuple(entry.piece.encode() for entry in user_defined),
             rules.add_dummy_prefix,
             rules.remove_extra_whitespaces,
             rules.escape_whitespaces,

@@ -1,4 +1,4 @@
-"""The parts of the jobs that SQL can state, as DuckDB statements that the tests compare them with."""
+"""The parts of the jobs that SQL can state, as DuckDB statements to compare them with."""
 
 RULED_URLS = """
 WITH rules(verdict, host, path) AS (

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfcast.llm.batches import binary_array, bounds_of, map_partitions, owners, text_slices, utf8_bytes
+from shelfcast.llm.batches import (
+    binary_array,
+    bounds_of,
+    map_partitions,
+    owners,
+    text_slices,
+    utf8_bytes,
+)
 from shelfcast.llm.words import WordCache, Words
 
 _SPACE = ord(" ")
@@ -84,10 +91,10 @@ def cut_into_pieces(
     """Tokenize every whole text, append `end_id`, and cut only what exceeds `capacity` tokens.
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`, and `ids`
-    as little-endian unsigned 32-bit numbers. All pieces of a document but the first are full. A null
-    or empty text is `end_id` alone. Every row is a document, even if it repeats another or its id.
-    `tokenizer_file` is a byte-level BPE in the format of the `tokenizers` library, and need only
-    exist on the machine where the application starts.
+    as little-endian unsigned 32-bit numbers. All pieces of a document but the first are full. A
+    null or empty text is `end_id` alone. Every row is a document, even if it repeats another or its
+    id. `tokenizer_file` is a byte-level BPE in the format of the `tokenizers` library, and need
+    only exist on the machine where the application starts.
     """
     text = Path(tokenizer_file).read_text(encoding="utf-8")
     _check_splits_at_spaces(json.loads(text))

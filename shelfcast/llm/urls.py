@@ -94,7 +94,8 @@ def lexical_features() -> dict[str, Column]:
     }
     for name, part in {"url": _url(), "host": host(), "path": path(), "query": query}.items():
         features[f"{name}_length"] = F.length(part)
-        features[f"{name}_digit_ratio"] = _count(part, "[0-9]") / F.greatest(F.length(part), F.lit(1))
+        digit_ratio = F.try_divide(_count(part, "[0-9]"), F.length(part))
+        features[f"{name}_digit_ratio"] = F.zeroifnull(digit_ratio)
         features[f"{name}_entropy"] = _entropy(part)
     return features
 

@@ -12,7 +12,9 @@ SYLLABLES = "ba de ki lo mu na pe ri so tu va ze ché ßo ña".split()
 VOCABULARY = [a + b + c for a in SYLLABLES for b in SYLLABLES for c in SYLLABLES]
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = ("key", "found", "count", "row", "features", "label", "size", "first", "part", "rank")
+CLASHING_NAMES = (
+    "key", "found", "count", "row", "features", "label", "size", "first", "part", "rank"
+)
 
 ODD_TEXTS = [
     None,

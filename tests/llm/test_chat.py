@@ -17,17 +17,22 @@ def _windows(spark, formatter: ChatFormatter, rows) -> dict:
     """Each conversation's windows in order, with their `turns` and `targets` read back."""
     types = {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
     targets = F.transform(
-        "loss_spans", lambda span: unescape(F.substring("text", span.start + 1, span.end - span.start))
+        "loss_spans",
+        lambda span: unescape(F.substring("text", span.start + 1, span.end - span.start)),
     )
     windows = formatter.format(table(spark, rows, **types))
     by_conversation = defaultdict(list)
     for row in windows.withColumns({"turns": parse_turns("text"), "targets": targets}).collect():
         by_conversation[row.conv_id].append(row)
-    return {key: sorted(rows, key=lambda row: row.first_turn) for key, rows in by_conversation.items()}
+    return {
+        key: sorted(rows, key=lambda row: row.first_turn) for key, rows in by_conversation.items()
+    }
 
 
 def test_windows_by_hand(spark):
-    turns = [("system", "s"), *((role, f"{role[0]}{n}") for n in "123" for role in ("user", "assistant"))]
+    turns = [
+        ("system", "s"), *((role, f"{role[0]}{n}") for n in "123" for role in ("user", "assistant"))
+    ]
     formatter = ChatFormatter(max_tokens=28, history_turns=1, count_tokens=lambda text: F.lit(1))
     windows = _windows(spark, formatter, [(1, n, *turn) for n, turn in enumerate(turns)])[1]
     shown = [[turn.text for turn in window.turns] for window in windows]
@@ -45,10 +50,16 @@ def test_windows_keep_the_budget_and_teach_every_answer_once(spark, many_partiti
     rng = random.Random(17)
     conversations = {}
     for conv_id, n_turns in enumerate([1, 2, 3, 4, 5, 6, 8, 9, 13, 30, 31, 600]):
-        roles = ["system"] * (conv_id % 2) + rng.choices(["user", "assistant", "</role>"], k=n_turns)
+        roles = ["system"] * (conv_id % 2) + rng.choices(
+            ["user", "assistant", "</role>"], k=n_turns
+        )
         texts = (rng.choice([*HOSTILE, *ODD_TEXTS[1:], *[prose(rng, 9)] * 20]) for _ in roles)
-        conversations[conv_id] = [(r, "be kind" if r == "system" else t) for r, t in zip(roles, texts)]
-    rows = [(key, 3 * n, *turn) for key, turns in conversations.items() for n, turn in enumerate(turns)]
+        conversations[conv_id] = [
+            (r, "be kind" if r == "system" else t) for r, t in zip(roles, texts)
+        ]
+    rows = [
+        (key, 3 * n, *turn) for key, turns in conversations.items() for n, turn in enumerate(turns)
+    ]
     formatter = ChatFormatter(120, history_turns=2, history_tokens=50, section_turns=section_turns)
     result = _windows(spark, formatter, rng.sample(rows, len(rows)))
     for conv_id, turns in conversations.items():

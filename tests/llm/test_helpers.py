@@ -22,7 +22,9 @@ def test_prefix_scans_cross_their_blocks(spark):
     rng = random.Random(1)
     arrays = [rng.choices(range(1000), k=size) for size in (0, 1, 255, 256, 257, 512, 3000)]
     rows = table(spark, zip(arrays), values=pa.list_(pa.int32()))
-    scans = rows.select("values", prefix_scan(rows["values"]), prefix_scan(rows["values"], F.greatest))
+    scans = rows.select(
+        "values", prefix_scan(rows["values"]), prefix_scan(rows["values"], F.greatest)
+    )
     for values, sums, highs in scans.collect():
         assert sums == list(accumulate(values, initial=0))
         assert highs == list(accumulate(values, max, initial=0))
@@ -30,7 +32,9 @@ def test_prefix_scans_cross_their_blocks(spark):
 
 def test_matches_are_located_in_code_points(spark):
     texts = ["", "none", "12", "🙂1🙂22é333", "1 " * 2000]
-    rows = documents(spark, enumerate(texts)).select("text", find_all(F.col("text"), F.lit("[0-9]+")))
+    rows = documents(spark, enumerate(texts)).select(
+        "text", find_all(F.col("text"), F.lit("[0-9]+"))
+    )
     for text, found in rows.collect():
         assert found == [(match[0], *match.span()) for match in re.finditer("[0-9]+", text)]
 

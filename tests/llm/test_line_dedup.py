@@ -48,7 +48,9 @@ def test_odd_ids_repeated_rows_and_very_long_lines(spark):
     long = prose(rng, 50_000)
     given_rows = [(5, "a\nb\na"), (5, "a\nb\na"), (None, "b"), (6, long), (7, edited(rng, long, 1))]
     rows = LineDedup().apply(documents(spark, [*given_rows, (8, "x\ny"), (8, "x\nz")])).collect()
-    results = Counter((row.doc_id, row.text, row.n_lines_dropped) for row in rows if row.doc_id != 8)
+    results = Counter(
+        (row.doc_id, row.text, row.n_lines_dropped) for row in rows if row.doc_id != 8
+    )
     assert results == Counter([(5, "a", 2), (5, "a", 2), (None, "b", 0), (6, long, 0), (7, "", 1)])
     assert {row.text for row in rows if row.doc_id == 8} in ({"x\ny", "z"}, {"x\nz", "y"})
 

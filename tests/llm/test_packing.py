@@ -83,7 +83,9 @@ def test_a_piece_that_cannot_be_packed_is_an_error(spark, length):
 
 def test_pieces_hold_exactly_the_librarys_ids(spark, tokenize):
     rng = random.Random(25)
-    parts = [*" \n\t\u00a0\u2003\u3000\x1c\x85à'é🙂", " ", "  ", "'s", "the", "12", "!", "<|endoftext|>"]
+    parts = [
+        *" \n\t\u00a0\u2003\u3000\x1c\x85à'é🙂", " ", "  ", "'s", "the", "12", "!", "<|endoftext|>"
+    ]
     texts = ["".join(rng.choices(parts, k=rng.randrange(20))) for _ in range(2000)]
     texts += [*ODD_TEXTS, prose(rng, 30_000), " the" * 15, " the" * 16]
     pieces = cut_into_pieces(documents(spark, enumerate(texts)), tokenizer_file(TOKENIZER), 16, 2)

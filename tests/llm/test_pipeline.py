@@ -41,7 +41,9 @@ def _write(folder, **tables) -> str:
 @pytest.fixture
 def data_dir(spark, tmp_path) -> str:
     rows = [{"doc_id": doc_id, "text": text} for doc_id, text in [*TEXTS.items(), (3, CLEAN[3])]]
-    marks = [{"doc_id": doc_id, "toxic": doc_id // 100} for doc_id in (*range(50), *range(100, 120))]
+    marks = [
+        {"doc_id": doc_id, "toxic": doc_id // 100} for doc_id in (*range(50), *range(100, 120))
+    ]
     return _write(tmp_path, documents=rows, labels=marks)
 
 
@@ -67,4 +69,6 @@ def test_every_stage_takes_effect(spark, data_dir, output):
 def test_an_empty_corpus_runs_through(spark, tmp_path, output):
     data_dir = _write(tmp_path, documents=[], labels=[])
     assert corpus_pipeline.run(spark, data_dir, output_dir=output).collect() == []
-    assert all(StoredTable(spark, f"{output}/{name}").exists() for name, _ in corpus_pipeline.STAGES)
+    assert all(
+        StoredTable(spark, f"{output}/{name}").exists() for name, _ in corpus_pipeline.STAGES
+    )

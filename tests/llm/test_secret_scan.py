@@ -25,7 +25,9 @@ def _spans(spark, texts, **options) -> list[list[tuple]]:
 
 def test_patterns_equal_plain_regular_expressions(spark):
     rng = random.Random(18)
-    parts = ["token", "PassWord", "api_key", "apikey", "ſecret", "=", ": ", "'", '"', " ", "\n", "🙂"]
+    parts = [
+        "token", "PassWord", "api_key", "apikey", "ſecret", "=", ": ", "'", '"', " ", "\n", "🙂"
+    ]
     parts += ["abcde", "x.y", "AKIA", "MADEUP00", HEX[:12], HEX[:23]]
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(1500)]
     texts += [*ODD_TEXTS, "token=token: abcdefgh", f"é secret={HEX} " * 700]
@@ -41,7 +43,9 @@ def test_the_sliding_entropy_equals_counting_every_window(spark):
     def entropy(window: str) -> float:
         return -sum(n / WINDOW * math.log2(n / WINDOW) for n in Counter(window).values())
 
-    rows = documents(spark, enumerate(runs)).select("text", peak_entropy(F.col("text"), F.lit(alphabet)))
+    rows = documents(spark, enumerate(runs)).select(
+        "text", peak_entropy(F.col("text"), F.lit(alphabet))
+    )
     for run, peak in rows.collect():
         windows = (run[start : start + WINDOW] for start in range(len(run) - WINDOW + 1))
         assert peak == pytest.approx(max(map(entropy, windows)), abs=1e-5)
@@ -57,10 +61,14 @@ def test_each_class_finds_its_keys(spark):
 
 
 def test_the_allow_list_suppresses_only_entropy_findings(spark):
-    harmless = ["quickBrownFoxJumpsOverLazyDog", "docs/2021/why-jumping-frogs", "QUICK_BROWN_FOX_JUMPS"]
+    harmless = [
+        "quickBrownFoxJumpsOverLazyDog", "docs/2021/why-jumping-frogs", "QUICK_BROWN_FOX_JUMPS"
+    ]
     harmless += ["9f1c2b7e-5d3a-4c68-b0e4-7a2d91c5f836", f"sha256-{MIXED}", f"{MIXED}EXAMPLE"]
     assert all(_spans(spark, harmless, allow_list=()))
-    assert _spans(spark, [*harmless, "token=EXAMPLE"]) == [[]] * len(harmless) + [[("assign", 0, 13)]]
+    assert _spans(
+        spark, [*harmless, "token=EXAMPLE"]
+    ) == [[]] * len(harmless) + [[("assign", 0, 13)]]
 
 
 def test_redaction_masks_each_group_of_overlapping_spans(spark):
@@ -85,6 +93,8 @@ def test_the_job_runs_no_python_and_leaves_prose_alone(spark, medium_data):
     for document in read_rows(medium_data, "documents"):
         row, spans = rows[document["doc_id"]], by_hand.pattern_spans(document["text"])
         listed, kinds = [":".join(map(str, span)) for span in spans], Counter(s[0] for s in spans)
-        assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
+        assert (row.n_assign, row.n_access, row.n_hex) == (
+            kinds["assign"], kinds["access"], kinds["hex"]
+        )
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(",")) and bool(row.spans) == bool(spans)

@@ -16,7 +16,9 @@ from tests.building import read_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 MODEL_FILE = "piece_bpe_32k.model"
-FRAGMENTS = [*" \t\n▁\u3000\u00a0\u200b\x00ﬁ①Ａ㍿¨ｶﾞé🙂𠮷", "  ", "e\u0301", "the", "Ing", "<s>", "<Ｘ>", "12"]
+FRAGMENTS = [
+    *" \t\n▁\u3000\u00a0\u200b\x00ﬁ①Ａ㍿¨ｶﾞé🙂𠮷", "  ", "e\u0301", "the", "Ing", "<s>", "<Ｘ>", "12"
+]
 
 
 def _texts() -> list:
@@ -42,7 +44,9 @@ def _with_unknown_pieces(model) -> None:
 
 @pytest.mark.parametrize("change", [lambda model: None, _with_character_map, _with_unknown_pieces])
 def test_ids_spans_and_decoding_equal_the_librarys(spark, tmp_path, change):
-    proto = sentencepiece_model_pb2.ModelProto.FromString(Path(tokenizer_file(MODEL_FILE)).read_bytes())
+    proto = sentencepiece_model_pb2.ModelProto.FromString(
+        Path(tokenizer_file(MODEL_FILE)).read_bytes()
+    )
     change(proto)
     (tmp_path / "changed.model").write_bytes(proto.SerializeToString())
     library = SentencePieceProcessor(model_proto=proto.SerializeToString())
@@ -77,7 +81,9 @@ def test_the_job_digests_the_librarys_output(spark, small_data):
     def expected(document: dict) -> tuple:
         ids = library.encode(document["text"], add_bos=True, add_eos=True)
         contents = (np.array(ids, "<u4").tobytes(), library.decode(ids).encode())
-        return document["doc_id"], len(ids), *(hashlib.sha256(data).hexdigest() for data in contents)
+        return document["doc_id"], len(ids), *(
+            hashlib.sha256(data).hexdigest() for data in contents
+        )
 
     wanted = sorted(map(expected, read_rows(small_data, "documents")))
     assert sorted(piece_digests(spark, small_data).collect()) == wanted

@@ -14,7 +14,7 @@ from tests.llm.corpus import VOCABULARY, has_extras, table
 
 # Each URL with its host, path, rule and verdict.
 CASES = [
-    ("https://Shop.EXAMPLE.com/en/A?x=/es/", "shop.example.com", "/en/A", "example.com/en/", "block"),
+    ("https://M.EXAMPLE.com/en/A?x=/es/", "m.example.com", "/en/A", "example.com/en/", "block"),
     ("http://a.www.example.com/en/#x", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
     ("http://awww.example.com/en/", "awww.example.com", "/en/", "example.com/en/", "block"),
     ("http://myexample.com/en/", "myexample.com", "/en/", "com/", "allow"),
@@ -40,7 +40,9 @@ def test_the_longest_rule_wins(spark):
 
 
 def test_lexical_features(spark):
-    features = _pages(spark, ["http://a-1.bb.cc/x/12/?p=1&q=%20#z&z"]).withColumns(lexical_features())
+    features = _pages(
+        spark, ["http://a-1.bb.cc/x/12/?p=1&q=%20#z&z"]
+    ).withColumns(lexical_features())
     row = features.first()
     assert (row.host_depth, row.path_depth, row.n_parameters, row.n_escapes) == (3, 2, 2, 1)
     assert (row.path_length, row.path_digit_ratio) == (6, pytest.approx(2 / 6))
