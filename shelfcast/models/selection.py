@@ -111,8 +111,8 @@ class ModelSearch:
     ) -> list[Entry]:
         """Try the candidates in order, and then their ensemble.
 
-        Once every family has a score, the search ends after `patience` candidates in a row that were
-        not the best so far, or at `time_limit`, which also cancels the candidate under way.
+        Once every family has a score, the search ends after `patience` candidates in a row that
+        were not the best so far, or at `time_limit`, which also cancels the candidate under way.
         """
         deadline = time.monotonic() + time_limit.total_seconds()
         families = {CANDIDATES[name].family for name in candidates}

@@ -89,7 +89,7 @@ class RunLog:
         self.finish_all([Outcome(run, metrics, model_path)])
 
     def finish_all(self, outcomes: Sequence[Outcome]) -> None:
-        """Log runs, replacing any earlier entries. Their rows come last, and mark them as finished."""
+        """Log runs, replacing any earlier entries. Their rows come last, and mark them finished."""
         now = utc_now()
         logged = (
             {"log_id": stable_id(run.run_id, number), "run_id": run.run_id, "logged_at": now}

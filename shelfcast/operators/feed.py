@@ -59,7 +59,7 @@ def on_days(rows: DataFrame, days: Sequence[dt.date]) -> DataFrame:
 
 
 def merge_into(table: StoredTable, arrived: DataFrame, **also: Column) -> dict[dt.date, int]:
-    """Upsert the winners into a table partitioned by `MONTH`; return each day touched, with its month.
+    """Upsert the winners into a table partitioned by `MONTH`; return the touched days' months.
 
     Only the stored rows of those days are read, and only one row per arrived key is written.
     """

@@ -25,8 +25,8 @@ def series_so_far(order_by: str = "date") -> WindowSpec:
 def as_series(panel: DataFrame) -> DataFrame:
     """Drop the copies from a panel as stored, leaving it partitioned by `id`.
 
-    Every task gathers each series' distinct rows before they travel. So copies collapse however many
-    they are, within the one shuffle that later windows need anyway.
+    Every task gathers each series' distinct rows before they travel. So copies collapse however
+    many they are, within the one shuffle that later windows need anyway.
 
     A row without a date has no place in a series, and is left out.
     """

@@ -138,8 +138,8 @@ def condition_score_requests(
 ) -> DataFrame:
     """Encode the records of valid requests with the codes that were stored for training.
 
-    A code table that `output_dir` lacks is learned from the panel first. Nothing is learned from the
-    requests: an unseen series, item or store gets null, an unseen event type -1, and `n_unseen`
+    A code table that `output_dir` lacks is learned from the panel first. Nothing is learned from
+    the requests: an unseen series, item or store gets null, an unseen event type -1, and `n_unseen`
     counts the values without a one-hot slot. A missing price is flagged.
     """
     folder = job_folder(spark, output_dir)
@@ -150,7 +150,9 @@ def condition_score_requests(
         return Vocabulary.load(spark, f"{folder}/{name}")
 
     records = fill_events(request_records(check_requests(read_requests(spark, data_dir))))
-    records = records.withColumns({"id": series_id(), "price_missing": flag(F.isnull("sell_price"))})
+    records = records.withColumns(
+        {"id": series_id(), "price_missing": flag(F.isnull("sell_price"))}
+    )
     records = conditioning.apply_codes(records, stored("conditioning_codes", condition_series))
     codes = {"item_id": "item_code", "store_id": "store_code"}
     records = stored("category_codes", category_codes).encode(records, codes)

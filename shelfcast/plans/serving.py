@@ -52,9 +52,9 @@ def select_forecast_model(
 
     Series that fail validation are listed but don't stop the search: repeats are dropped, and the
     regressors, which learn from gap-filled and imputed series, leave short ones out. Per-series
-    models skip unknown days instead, since an imputed 0 would drag their level down. Every candidate
-    is logged as a run, the whole leaderboard is stored, and the best candidate of each family is
-    returned. The panel's last `horizon` days are never looked at.
+    models skip unknown days instead, since an imputed 0 would drag their level down. Every
+    candidate is logged as a run, the whole leaderboard is stored, and the best candidate of each
+    family is returned. The panel's last `horizon` days are never looked at.
     """
     folder, started_at = job_folder(spark, output_dir), utc_now()
     origin = panel_cutoff(spark, data_dir, horizon)

@@ -131,7 +131,8 @@ class StoredTable:
     def retire_superseded(self) -> None:
         """Move what is not part of the table to `_retired`, where plain file readers don't look.
 
-        That includes the leftovers of stopped jobs. Rows read before the last change become invalid.
+        That includes the leftovers of stopped jobs. Rows read before the last change become
+        invalid.
         """
         data, current = f"{self.folder}/data", set(self.paths())
         for name in files.list_names(self.spark, data):
@@ -157,7 +158,7 @@ class StoredTable:
         )
 
     def _newest_rows(self, commit: dict, paths: list[str]) -> DataFrame:
-        """The rows in `paths` that no later one replaces. The oldest write, the bulk, is not sorted."""
+        """The rows in `paths` that no later one replaces. Only the later writes are ranked."""
         keys, names = commit["keys"], list(dict.fromkeys(map(_write_name, paths)))
         if not keys or len(names) < 2:
             return self._load(commit, paths)

@@ -114,7 +114,8 @@ def test_refreshed_table_equals_a_rebuild(spark, awkward_data, tmp_path, output)
 @pytest.mark.parametrize("job", [ingestion.upsert_demand_feed, ingestion.refresh_demand_features])
 def test_a_recount_of_the_last_day_writes_one_row(spark, tmp_path, output, job):
     panel = awkward.tables()["demand_panel"]
-    job(spark, write_tables(tmp_path / "first", demand_panel=panel, demand_feed=[]), output_dir=output)
+    data_dir = write_tables(tmp_path / "first", demand_panel=panel, demand_feed=[])
+    job(spark, data_dir, output_dir=output)
     before = rows_written(output)
     recount = {"feed_id": 1, "received_at": dt.datetime(2030, 1, 1), "id": "plain_TX_1"}
     recount["date"] = day(awkward.N_PANEL_DAYS)

@@ -83,7 +83,9 @@ def test_the_winner_answers_for_the_days_after_the_panel(spark, awkward_data, ou
         wanted = [expected[row["store_id"], row["item_id"], row["date"]] for row in answered]
         assert answered and [row["forecast"] for row in answered] == pytest.approx(wanted)
     assert registry.latest_version(SERVED_MODEL) == 2
-    assert Deployment().load(registry, awkward_data, 28).forecaster.weights == pytest.approx(weights)
+    assert Deployment().load(
+        registry, awkward_data, 28
+    ).forecaster.weights == pytest.approx(weights)
 
 
 def test_the_scorer_refuses_a_tree_model(spark, small_data, output):
@@ -224,7 +226,9 @@ def test_forecasts_survive_the_round_trip(spark, any_data):
 def test_round_trips_that_fail_are_set_aside(spark, awkward_data, output):
     registry, panel = ModelRegistry(spark, output), read_table(spark, awkward_data, "demand_panel")
     outdated = ServedModel.train(panel, day(awkward.N_PANEL_DAYS - 29), {"moving_average": 1.0})
-    pinned = Deployment(model_version=registry.register(SERVED_MODEL, registry.save(outdated), "old"))
+    pinned = Deployment(
+        model_version=registry.register(SERVED_MODEL, registry.save(outdated), "old")
+    )
     serving.scoring_round_trip(spark, awkward_data, deployment=pinned, output_dir=output)
     failed = StoredTable(spark, f"{output}/failed_round_trips").read().collect()
     rows = read_rows(awkward_data, "demand_panel")

@@ -92,7 +92,9 @@ def test_a_stopped_search_resumes_and_registers_its_winner(spark, small_data, ou
 
 
 def test_long_fits_are_proposed_at_every_learning_rate(spark):
-    no_trials = tuning_trials(*(small_table(spark, [], table) for table in (TRAINING_RUNS, RUN_METRICS)))
+    no_trials = tuning_trials(
+        *(small_table(spark, [], table) for table in (TRAINING_RUNS, RUN_METRICS))
+    )
     proposals = frame(propose_settings(spark.range(1).toDF("search_id"), no_trials, 256))
     longest = proposals.groupby("learning_rate").max_rounds.max()
     assert len(longest) == 9 and longest.min() > 1500
