@@ -11,10 +11,12 @@ _DRAWS = 1 << 52
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """All rows, or the `max_rows` with the lowest hashes, whatever their order or partitioning."""
     rows = materialize(rows)
+    if (n_rows := rows.count()) <= max_rows:
+        return rows
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS))
     # Thinning first keeps the task that merges the partitions' lowest rows small.
-    share = (2 * max_rows + 100) / max(rows.count(), 1)
-    return rows.where(draw < share * _DRAWS).orderBy(draw).limit(max_rows)
+    thinned = rows.where(draw < (2 * max_rows + 100) / n_rows * _DRAWS)
+    return materialize(thinned.orderBy(draw).limit(max_rows))
 
 
 def labelled_examples(

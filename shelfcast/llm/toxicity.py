@@ -21,7 +21,6 @@ from shelfcast.llm.batches import bounds_of, column_function, owners
 from shelfcast.llm.factorization import FactorizationMachine, Training
 from shelfcast.llm.samples import labelled_examples
 from shelfcast.llm.words import WordCache, Words
-from shelfcast.sources.workspace import materialize
 
 STEM_LENGTH = 4
 
@@ -104,7 +103,7 @@ class ToxicityModel:
         """
         cache = WordCache(_hash_terms)
         terms = column_function(lambda texts: _distinct_terms(cache, texts), "array<long>")
-        examples = materialize(labelled_examples(documents, labels, terms("text"), max_examples))
+        examples = labelled_examples(documents, labels, terms("text"), max_examples)
         vocabulary = _informative_terms(examples, max_terms)
         reduced = column_function(lambda rows: _as_features(vocabulary, rows), "array<int>")
         # The order of collected rows depends on the partitioning, and the fit must not.
