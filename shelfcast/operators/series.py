@@ -30,6 +30,8 @@ def as_series(panel: DataFrame) -> DataFrame:
 
     A row without a date has no place in a series, and is left out.
     """
-    days = F.collect_set(F.struct(*panel.drop("id").columns)).alias("_days")
-    series = panel.where(F.isnotnull("date")).groupBy("id").agg(days)
-    return series.select("id", F.inline("_days")).select(*panel.columns)
+    # A struct from a generator is one block of bytes, which is hashed and copied much faster.
+    day = F.explode(F.array(F.struct(*panel.drop("id").columns))).alias("day")
+    dated = panel.where(F.isnotnull("date")).select("id", day)
+    series = dated.groupBy("id").agg(F.collect_set("day").alias("days"))
+    return series.select("id", F.inline("days")).select(*panel.columns)
