@@ -2,4 +2,7 @@
 
 Operators take DataFrames; `jobs` applies them to the tables of a data folder. A table of documents
 has an integer `doc_id` and a string `text`. A word is a run of anything but ASCII white space.
+
+Every operator reads whole texts of any length, gives an empty result for an empty table, and either
+ignores the columns that it does not need or passes them through, whatever their names.
 """

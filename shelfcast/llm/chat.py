@@ -78,7 +78,7 @@ class ChatFormatter:
         long for the budget gets a window above it, shared only with the system turn. Every row is a
         turn, repeated ones too. They are ordered by `turn`, null last, then by role and text. A
         null role or text is empty, and rows without `conv_id` form one conversation. Other columns
-        are ignored.
+        are ignored, and no rows give no windows.
         """
         role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
         rows = turns.select(

@@ -139,7 +139,11 @@ class Fingerprinter:
 
     @classmethod
     def fit(cls, documents: DataFrame) -> Self:
-        """Rank the grades by their count over all windows of every `text`; ties by grade."""
+        """Rank the grades by their count over all windows of every `text`.
+
+        Repeated rows count again, and other columns are ignored. Ties go to the lower grade, which
+        is all the order there is for an empty table.
+        """
         partial = map_partitions(documents.select("text"), _count_grades, "grade long, n long")
         counts = dict(partial.groupBy("grade").agg(F.sum("n")).collect())
         return cls(tuple(sorted(_USEFUL_GRADES, key=lambda grade: counts.get(grade, 0))))

@@ -86,9 +86,9 @@ class JaccardJoin:
     """Links documents whose sets of `width`-word shingles have a similarity of `threshold` or more.
 
     The sets are those of `shingles.shingle_sets`: a null or wordless text is linked with nothing.
-    Only `doc_id` and `text` are read. Every row counts as a document, even if it repeats another or
-    has a null or shared id. `boundary` overrides the choice by cost. `counter_bits` sizes the table
-    of shingle frequencies; more bits tell rarer shingles apart in a larger corpus.
+    Only `doc_id` and the whole `text` are read. Every row counts as a document, even if it repeats
+    another or has a null or shared id. `boundary` overrides the choice by cost. `counter_bits`
+    sizes the table of shingle frequencies; more bits tell rarer shingles apart in a larger corpus.
     """
 
     width: int = 5
@@ -109,7 +109,7 @@ class JaccardJoin:
         """For every row: `doc_id`, `n_shingles`, `component_id` and `class_id`.
 
         `component_id` is the smallest id that links lead to, and `class_id` the smallest among the
-        documents with an equal set. Null ids are passed over.
+        documents with an equal set. Null ids are passed over. No rows give no rows.
         """
         return self._members(documents).select(
             "key.doc_id",

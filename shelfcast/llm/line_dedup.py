@@ -80,7 +80,7 @@ class LineDedup:
     does. Lines of fewer than `min_words` words match only exactly, and lines without words always
     stay. Earlier means by `doc_id`, null first, then by line. Different texts with one id are
     ordered by their hashes. Rows with the same id and text are one document and fare alike.
-    A line of `n` words has about `n ** max_edits` variants.
+    No line is too long to compare, but one of `n` words has about `n ** max_edits` variants.
     """
 
     max_edits: int = 1
@@ -94,7 +94,7 @@ class LineDedup:
         """All rows, with `text` cut down to the lines that stay, and a count of those that went.
 
         Null text stays null, and a text that loses all lines becomes empty. Other columns pass
-        through, except that `count_column` replaces one of its name.
+        through, except that `count_column` replaces one of its name. No rows give no rows.
         """
         dropped = _by_document(self.repeated_lines(documents))
         rows, found = look_up(documents, dropped, document_key())
@@ -215,7 +215,8 @@ class LineDedup:
             F.min("place").alias("other_place")
         )
         pairs = (
-            variants.join(earliest, "variant")
+            self._by_meeting(variants, "gaps", is_later=True)
+            .join(self._by_meeting(earliest, "other_gaps", is_later=False), ["variant", "meeting"])
             .where(F.col("other_place") < F.col("place"))
             .where(F.size(F.array_union("gaps", "other_gaps")) <= self.max_edits)
             .select("place", "other_place")
@@ -226,6 +227,21 @@ class LineDedup:
         is_near = column_function(self._are_near, "boolean")
         return pairs.where(is_near("line", "other_line")).select("place")
 
+    def _by_meeting(self, variants: DataFrame, gaps: str, is_later: bool) -> DataFrame:
+        """Repeat each variant for every way to be near another, as a further key for the join.
+
+        Two lines share a gap, or else have so few that all count as edits; the negative keys stand
+        for those two numbers. Without this, a run of one word, whose deletions all give the same
+        variant, would meet every gap of its own.
+        """
+
+        def of_sizes(n_theirs: Column) -> Column:
+            later, earlier = (F.size(gaps), n_theirs) if is_later else (n_theirs, F.size(gaps))
+            return -1 - later * (self.max_edits + 1) - earlier
+
+        apart = F.transform(F.sequence(F.lit(0), self.max_edits - F.size(gaps)), of_sizes)
+        return variants.withColumn("meeting", F.explode(F.concat(gaps, apart)))
+
     def _are_near(self, *columns: pa.Array) -> pa.Array:
         ours, theirs = (lines.cast(pa.binary()).to_pylist() for lines in columns)
         near = (within_edits(a.split(), b.split(), self.max_edits) for a, b in zip(ours, theirs))

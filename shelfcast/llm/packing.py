@@ -91,7 +91,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Every row is placed once, repeated ones too, and a sequence is filled from 0 without gaps. Which
     of two equally long pieces goes where follows the input's order. The two columns replace any of
-    the same name. A length that is null, below 1 or above `capacity` is an error.
+    the same name. A length that is null, below 1 or above `capacity` is an error. No rows give no
+    sequences.
     """
     # Materializing pins the origins, so that a retried task ranks its pieces as before.
     pinned = materialize(

@@ -129,7 +129,7 @@ def judge_quality(documents: DataFrame, rules: DecisionList) -> DataFrame:
 
     `base_failed`: under `MIN_WORDS` words, as with null text, or over `MAX_REPEAT_PERCENT` of them
     repeated. `rejected_by`: the first of `rules` that holds, or null. `kept`: neither. These
-    columns replace any of the same name.
+    columns replace any of the same name. An empty table stays empty.
     """
     statistics = F.col("statistics")
     n_words, n_repeats = statistics["n_words"], statistics["n_repeat_words"]

@@ -189,5 +189,8 @@ def mask_spans(text: Column | str, spans: Column, mask: str) -> Column:
 def redact_secrets(
     documents: DataFrame, mask: str = "[SECRET]", allow_list: Sequence[str] = ALLOW_LIST
 ) -> DataFrame:
-    """Mask the secrets in `text`. Every row and column stays, and null text stays null."""
+    """Mask the secrets in `text`, however long it is. Null and empty text stay as they are.
+
+    No row or column is added or dropped, so repeated rows stay and an empty table stays empty.
+    """
     return documents.withColumn("text", mask_spans("text", secret_spans("text", allow_list), mask))

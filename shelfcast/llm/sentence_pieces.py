@@ -121,7 +121,9 @@ class PieceModel:
 
         Piece `i` came from the UTF-8 bytes `starts[i]` up to `ends[i]` of the text. Where several
         pieces share a character, the last one covers it and the others are empty. The begin and end
-        ids have empty spans at the text's ends, and are all that a null or empty text gives.
+        ids have empty spans at the text's ends, and are all that a null or empty text gives. Texts
+        of any length are encoded whole, repeated rows each get their own, other columns are
+        ignored, and no rows give no rows.
         """
         serialized = self.serialized
 

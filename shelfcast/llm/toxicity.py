@@ -99,7 +99,8 @@ class ToxicityModel:
 
         At most `max_examples` of them are drawn, and reduced on the executors to the `max_terms`
         most telling terms before they are collected. Null and contradictory labels are ignored.
-        Without labels, every text scores a third.
+        Repeated documents count again, and other columns are ignored. Without labelled documents,
+        as in an empty table, every text scores a third.
         """
         cache = WordCache(_hash_terms)
         terms = column_function(lambda texts: _distinct_terms(cache, texts), "array<long>")
@@ -116,7 +117,8 @@ class ToxicityModel:
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic.
 
-        Null and empty texts score as any text without a known term does.
+        Null and empty texts score as any text without a known term does. Nothing but the text
+        counts, so repeated rows score alike.
         """
         vocabulary, machine = self.vocabulary, self.machine
         cache = WordCache(lambda words: _as_features(vocabulary, _hash_terms(words)))

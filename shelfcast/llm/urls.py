@@ -2,7 +2,8 @@
 
 All functions read a string column `url`. A null URL, or one without `://`, has an empty host and
 path and fits no rule, but the trees still judge it. Repeated rows each get their verdict. Added
-columns replace any of the same name, and other columns pass through.
+columns replace any of the same name, and other columns pass through. URLs of any length are read
+whole, and an empty table gives no rows.
 """
 
 from collections.abc import Iterable

@@ -55,6 +55,12 @@ def test_odd_ids_repeated_rows_and_very_long_lines(spark):
     assert {row.text for row in rows if row.doc_id == 8} in ({"x\ny", "z"}, {"x\nz", "y"})
 
 
+def test_long_runs_of_one_word(spark):
+    texts = ["x " * 40_000, "x " * 40_001, "x " * 9 + "y " + "x " * 39_990, "x " * 40_003]
+    rows = sorted(LineDedup().apply(documents(spark, enumerate(texts))).collect())
+    assert [row.n_lines_dropped for row in rows] == [0, 1, 1, 0]
+
+
 def test_no_documents(spark):
     assert LineDedup().apply(documents(spark, [])).collect() == []
 
