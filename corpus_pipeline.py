@@ -3,7 +3,8 @@
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but
 the last return the columns they were given, with `n_chars` counted anew where the text may have
 changed. Null and empty texts pass every filter and are packed as a lone end token. Of repeated rows
-with words, one survives the third stage. An empty table stays empty.
+with words, one survives the third stage. Extra columns of any name pass through, and an empty table
+stays empty.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
