@@ -138,6 +138,7 @@ def propose_settings(
     trials: DataFrame,
     n_proposals: int,
     handicap: Column | float = 0.0,
+    n_candidates: int = _N_CANDIDATES,
     seed: int = SEED,
 ) -> DataFrame:
     """The most promising untried settings of every search, numbered by `proposal_no`.
@@ -161,7 +162,7 @@ def propose_settings(
         searches.join(sizes, "search_id", "left")
         .fillna({"n_tried": 0, "n_scored": 0})
         .join(_promise_by_knot(trials), "search_id", "left")
-        .withColumn("candidate_no", F.explode(F.sequence(F.lit(1), F.lit(_N_CANDIDATES))))
+        .withColumn("candidate_no", F.explode(F.sequence(F.lit(1), F.lit(n_candidates))))
         .withColumns(draw_settings(["search_id", "n_tried", "candidate_no"], seed))
         .withColumn("promise", F.zeroifnull(F.round(sum(F.col("by_knot")[k] for k in knots), 9)))
         .select("search_id", *SEARCH_SPACE, "promise", "n_scored", "best_nrmse")
