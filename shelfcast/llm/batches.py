@@ -2,6 +2,9 @@
 
 Spark sizes its Arrow batches for transport. Code that builds several arrays per byte or word needs
 smaller pieces, so that its memory does not depend on how long a batch's texts happen to be.
+
+Unless the session has chosen a batch size, these helpers also lower it to a slice. A batch is
+copied several times outside the heap, on both sides of the pipe. No result depends on its size.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -12,12 +15,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_SIZE = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _slices(values: pa.Array) -> Iterator[slice]:
@@ -28,7 +32,9 @@ def _slices(values: pa.Array) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(values)]))
 
 
-def _ship_code() -> None:
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(SLICE_SIZE))
     # The code travels with the tasks, so executors don't need this package installed. Such code
     # must refer to functions by name: naming one of the package's modules would send all of it.
     cloudpickle.register_pickle_by_value(import_module("shelfcast"))
@@ -39,11 +45,9 @@ def column_function(compute: Callable[..., pa.Array], result_type: str) -> Calla
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         parts = (compute(*(column[rows] for column in columns)) for rows in _slices(columns[0]))
-        result = pa.concat_arrays(list(parts))
-        pa.default_memory_pool().release_unused()
-        return result
+        return pa.concat_arrays(list(parts))
 
-    _ship_code()
+    _prepare(SparkSession.active())
     return F.arrow_udf(in_slices, result_type)
 
 
@@ -59,7 +63,7 @@ def map_partitions(
         # A worker outlives its task, and would otherwise sit idle on the memory of its peak.
         pa.default_memory_pool().release_unused()
 
-    _ship_code()
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(as_batches, schema)
 
 

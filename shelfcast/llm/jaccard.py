@@ -172,7 +172,8 @@ class JaccardJoin:
         """Every row's set, reduced to its digest, size and prefix, with the estimated costs."""
         width, share = self.width, self._share
         counts = count_shingles(documents, width, self.counter_bits)
-        excess = documents.sparkSession.sparkContext.broadcast(counts - np.median(counts))
+        counts -= np.median(counts)
+        excess = documents.sparkSession.sparkContext.broadcast(counts)
 
         def profile(elements: np.ndarray, counters: np.ndarray) -> tuple:
             size = len(elements)
@@ -240,7 +241,7 @@ class JaccardJoin:
         )
         shared = entries.groupBy("list_id").count().where(F.col("count") > 1)
         entry = F.struct(*entries.drop("list_id").columns).alias("entry")
-        kept = entries.join(broadcast_if_small(shared, row_bytes=48), "list_id")
+        kept = _with_facts(entries, shared)
         return materialize(kept.select("list_id", F.col("count").alias("list_length"), entry))
 
     def _could_link(self, a: Column, b: Column) -> Column:
@@ -269,8 +270,7 @@ class JaccardJoin:
         """At most one candidate per set: the leader of most of its lists."""
         leader = F.min(F.struct("entry.position", "entry"))["entry"].alias("b")
         entries = entries.where(F.col("list_length") > 2)
-        leaders = broadcast_if_small(entries.groupBy("list_id").agg(leader), row_bytes=96)
-        meetings = entries.join(leaders, "list_id")
+        meetings = _with_facts(entries, entries.groupBy("list_id").agg(leader))
         others = meetings.withColumnRenamed("entry", "a").where("a.set_id != b.set_id")
         return self._candidates(others).groupBy("a").agg(F.max_by("b", "votes").alias("b"))
 
@@ -291,7 +291,7 @@ class JaccardJoin:
             .where(F.col("n") > 1)
             .drop("n")
         )
-        entries = entries.join(broadcast_if_small(mixed, row_bytes=48), "list_id")
+        entries = materialize(_with_facts(entries, mixed))
         n_tiles = F.ceil(F.col("list_length") / _TILE)
         scans = F.col("component") != F.col("largest")
         side = F.struct("component", "entry", scans.alias("scans"))
@@ -324,6 +324,15 @@ class JaccardJoin:
         return pairs.where(linked).drop("a_text", "b_text")
 
 
+def _with_facts(entries: DataFrame, lists: DataFrame) -> DataFrame:
+    """Join entries with aggregates of their lists.
+
+    The aggregates are computed first. Sharing the join's stage, they would keep adaptive execution
+    from splitting a long list.
+    """
+    return entries.join(materialize(lists), "list_id")
+
+
 def _first_key(name: str) -> Column:
     """The aggregate that finds the smallest `key`, taking one with a null id last."""
     return F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"].alias(name)

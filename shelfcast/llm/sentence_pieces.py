@@ -105,6 +105,21 @@ class _Encoder:
         }
 
 
+@dataclass
+class _Decoder:
+    """Loads the model once per task."""
+
+    serialized: Broadcast
+
+    @cached_property
+    def _processor(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self.serialized.value)
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        rows = lists.fill_null([]).to_numpy(zero_copy_only=False)
+        return pa.array([self._processor.decode(row.tolist()) or "" for row in rows], pa.string())
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """A SentencePiece model, shared with the executors."""
@@ -140,14 +155,7 @@ class PieceModel:
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids, as the library decodes it. Null gives the empty text."""
-        serialized = self.serialized
-
-        def decode_all(lists: pa.ListArray) -> pa.Array:
-            processor = SentencePieceProcessor(model_proto=serialized.value)
-            rows = lists.fill_null([]).to_numpy(zero_copy_only=False)
-            return pa.array([processor.decode(row.tolist()) or "" for row in rows], pa.string())
-
-        return column_function(decode_all, "string")(ids)
+        return column_function(_Decoder(self.serialized).decode, "string")(ids)
 
 
 def id_bytes(ids: Column | str) -> Column:

@@ -79,6 +79,15 @@ def _informative_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     return np.array([row.term for row in best.collect()], np.int64)
 
 
+def _collect(examples: DataFrame, vocabulary: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
+    """The examples' features and labels, in an order that does not depend on their partitioning."""
+    reduced = column_function(lambda rows: _as_features(vocabulary, rows), "array<int>")
+    order = F.xxhash64(*examples.columns).alias("order")
+    table = examples.select(order, reduced("features").alias("features"), "label").toArrow()
+    _, rows, marks = (column.combine_chunks() for column in table.sort_by("order").columns)
+    return rows, marks.to_numpy()
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A machine whose feature `i` is the term with the hash `vocabulary[i]`."""
@@ -106,12 +115,10 @@ class ToxicityModel:
         terms = column_function(lambda texts: _distinct_terms(cache, texts), "array<long>")
         examples = labelled_examples(documents, labels, terms("text"), max_examples)
         vocabulary = _informative_terms(examples, max_terms)
-        reduced = column_function(lambda rows: _as_features(vocabulary, rows), "array<int>")
-        # The order of collected rows depends on the partitioning, and the fit must not.
-        order = F.xxhash64(*examples.columns).alias("order")
-        table = examples.select(order, reduced("features").alias("features"), "label").toArrow()
-        _, rows, marks = (column.combine_chunks() for column in table.sort_by("order").columns)
-        machine = FactorizationMachine.fit(rows, marks.to_numpy(), len(vocabulary), training)
+        machine = FactorizationMachine.fit(
+            *_collect(examples, vocabulary), len(vocabulary), training
+        )
+        pa.default_memory_pool().release_unused()
         return cls(vocabulary, machine)
 
     def score(self, text: Column | str) -> Column:

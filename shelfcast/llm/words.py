@@ -81,7 +81,7 @@ class WordCache:
     When it is full it keeps the half that it saw first, which holds the frequent words.
     """
 
-    def __init__(self, translate: Callable[[pa.Array], pa.ListArray], max_bytes: int = 48 << 20):
+    def __init__(self, translate: Callable[[pa.Array], pa.ListArray], max_bytes: int = 32 << 20):
         self._translate = translate
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())

@@ -89,3 +89,9 @@ def test_components_spread_over_many_tasks(spark):
     expected = by_hand.components(900, pairs)
     assert all(expected[node] == expected[component] for node, component in rows)
     assert len({row.component for row in rows}) == len({expected[row.node] for row in rows})
+
+
+def test_tasks_get_small_batches(spark):
+    rows = spark.range(200, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    sizes = batches.map_partitions(rows, lambda got: ({"n": [one.nbytes]} for one in got), "n long")
+    assert sizes.agg(F.max("n")).first()[0] < 2 * batches.SLICE_SIZE
