@@ -216,10 +216,7 @@ class JaccardJoin:
         return boundary
 
     def _entries(self, sets: DataFrame) -> DataFrame:
-        """The entries of all lists, of shingles or of subsets, that hold more than one set.
-
-        The `leader` of a list has the fewest rarer shingles, so it is the closest to the others.
-        """
+        """The entries of all lists, of shingles or of subsets, that hold more than one set."""
         boundary, prefix = self._boundary(sets), F.col("prefix")
 
         def listed(list_id: Column, position: Column, is_subset: bool) -> Column:
@@ -267,7 +264,10 @@ class JaccardJoin:
         )
 
     def _pairs_with_leaders(self, entries: DataFrame) -> DataFrame:
-        """At most one candidate per set: the leader of most of its lists."""
+        """At most one candidate per set: the leader of most of its lists.
+
+        A list's leader has the fewest rarer shingles, so it is the closest to the others.
+        """
         leader = F.min(F.struct("entry.position", "entry"))["entry"].alias("b")
         entries = entries.where(F.col("list_length") > 2)
         meetings = _with_facts(entries, entries.groupBy("list_id").agg(leader))

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -14,7 +15,8 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The table's declared columns in their declared types, whatever else its files hold."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").to(StructType.fromDDL(SCHEMAS[name]))
 
 
 def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from shelfcast.llm.arrays import find_all, prefix_scan
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.joins import BROADCAST_SETTING, broadcast_if_small
 from shelfcast.llm.samples import bounded_sample, labelled_examples
+from shelfcast.llm.tables import read_corpus_table
 from shelfcast.llm.words import WordCache, Words
 from tests.llm import by_hand
 from tests.llm.corpus import ODD_TEXTS, documents, labels, prose, table, words_of
@@ -95,3 +97,10 @@ def test_tasks_get_small_batches(spark):
     rows = spark.range(200, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
     sizes = batches.map_partitions(rows, lambda got: ({"n": [one.nbytes]} for one in got), "n long")
     assert sizes.agg(F.max("n")).first()[0] < 2 * batches.SLICE_SIZE
+
+
+def test_tables_may_have_other_columns_and_narrower_types(spark, tmp_path):
+    rows = {"key": ["extra"], "text": ["a"], "doc_id": pa.array([1], pa.int32()), "lang": [None]}
+    pq.write_table(pa.table(rows), tmp_path / "documents.parquet")
+    read = read_corpus_table(spark, str(tmp_path), "documents")
+    assert read.collect() == [(1, "a", None, None, None)] and read.dtypes[0] == ("doc_id", "bigint")
