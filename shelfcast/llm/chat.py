@@ -73,6 +73,7 @@ class ChatFormatter:
         - `conv_id`, and `first_turn`: how many of its turns earlier windows introduced.
         - `text`: `n_repeated` turns of context, then `n_turns` new ones; `n_tokens` in all.
         - `loss_spans`: `start` and `end`, in code points, of each new assistant turn's text.
+        - `section` out of `n_sections`. Grouping by it and `conv_id` needs no further shuffle.
 
         The system turn is a conversation's first, if it has that role. No turn is ever cut: one too
         long for the budget gets a window above it, shared only with the system turn. Every row is a
@@ -89,14 +90,17 @@ class ChatFormatter:
             text.alias("text"),
         )
         in_order = F.sort_array(F.collect_list(F.struct("position", *_ORDER))).alias("turns")
-        sections = self._in_sections(rows).groupBy("conv_id", "section").agg(in_order)
+        n_sections = F.coalesce(F.ceil(F.max("n_turns") / self.section_turns), F.lit(1))
+        by_section = self._in_sections(rows).groupBy("conv_id", "section")
+        sections = by_section.agg(in_order, n_sections.alias("n_sections"))
         tokens = F.transform(
             "turns",
             lambda turn: _MARKUP_TOKENS
             + self.count_tokens(escape(turn["role"]))
             + self.count_tokens(escape(turn["text"])),
         )
-        return sections.select("conv_id", F.inline(bind(prefix_scan(tokens), self._windows)))
+        windows = F.inline(bind(prefix_scan(tokens), self._windows))
+        return sections.select("conv_id", windows, "section", "n_sections")
 
     def _in_sections(self, rows: DataFrame) -> DataFrame:
         """Add `section`, and in long conversations each turn's `position` from 0.
