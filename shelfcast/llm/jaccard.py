@@ -28,7 +28,14 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import between
 from shelfcast.llm.batches import map_partitions, text_slices
 from shelfcast.llm.components import connected_components, relabel
-from shelfcast.llm.joins import DOCUMENT_KEY_TYPE, broadcast_if_small, document_key, look_up
+from shelfcast.llm.joins import (
+    DOCUMENT_KEY_TYPE,
+    broadcast_if_small,
+    document_key,
+    join_sparse,
+    look_up,
+    look_up_documents,
+)
 from shelfcast.llm.shingles import count_shingles, reach_threshold, shingle_sets
 from shelfcast.sources.workspace import materialize
 
@@ -140,7 +147,7 @@ class JaccardJoin:
             .count()
             .where(~F.col("is_first") | (F.col("count") > 1))
         )
-        rows, verdict = look_up(documents, broadcast_if_small(verdicts, 128), document_key())
+        rows, verdict = look_up_documents(documents, verdicts, row_bytes=128)
         (added,) = set(rows.columns) - set(documents.columns)
         repeated_firsts = rows.where(verdict["is_first"]).dropDuplicates([added])
         return rows.where(verdict.isNull()).union(repeated_firsts).drop(added)
@@ -315,8 +322,9 @@ class JaccardJoin:
         """The pairs of sets `a` and `b` that are linked, with their first documents' ids."""
         pairs = materialize(pairs)
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        keys = broadcast_if_small(sets.select("set_id", "key").join(wanted, "set_id"), 128)
-        texts = documents.select(document_key().alias("key"), "text").join(keys, "key")
+        keys = sets.select("set_id", "key").join(wanted, "set_id")
+        texts = documents.select(document_key().alias("key"), "text")
+        texts = join_sparse(texts, keys, "key", row_bytes=128)
         texts = materialize(texts.select("set_id", "key.doc_id", "text").distinct())
         for end in ("a", "b"):
             pairs = pairs.join(texts.toDF(end, f"{end}_id", f"{end}_text"), end)

@@ -1,4 +1,12 @@
-"""Bringing narrow results back to wide rows without moving the texts where that can be avoided."""
+"""Bringing narrow results back to wide rows without moving the texts where that can be avoided.
+
+A table that measures within the broadcast limit is sent to the rows. Of a larger one, a Bloom
+filter of its keys is sent instead, and only the rows that pass it are shuffled. Where even that
+filter would exceed the limit, all rows are shuffled. The result is the same in all three cases.
+"""
+
+import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +16,12 @@ from shelfcast.sources.workspace import materialize
 BROADCAST_SETTING = "spark.shelfcast.maxBroadcastBytes"
 _MAX_BROADCAST_BYTES = 64 << 20
 
+# A filter is a table of 64-bit words, in one of which each key sets a few bits.
+_BITS_PER_KEY, _BYTES_PER_WORD = 3, 48
+
+# Of the rows without a partner, 1 in 100 passes at the first density, and half at the second.
+_KEYS_PER_WORD, _MAX_KEYS_PER_WORD = 4, 32
+
 
 def document_key() -> Column:
     """Identifies and orders documents even where ids are null or shared by different texts."""
@@ -17,6 +31,14 @@ def document_key() -> Column:
 DOCUMENT_KEY_TYPE = "struct<doc_id: long, hash: long>"
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_MAX_BROADCAST_BYTES)))
+
+
+def _rows_and_bytes(table: DataFrame, row_bytes: Column | int) -> tuple[int, int]:
+    return table.agg(F.count("*"), F.zeroifnull(F.sum(F.lit(row_bytes)))).first()
+
+
 def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Compute `table` and measure it. Only within the limit is it marked for broadcast.
 
@@ -24,9 +46,8 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
     is what a row takes in a hash table. The setting `BROADCAST_SETTING` changes the limit.
     """
     table = materialize(table)
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_MAX_BROADCAST_BYTES)))
-    (size,) = table.agg(F.zeroifnull(F.sum(F.lit(row_bytes)))).first()
-    return F.broadcast(table) if size <= limit else table
+    _, size = _rows_and_bytes(table, row_bytes)
+    return F.broadcast(table) if size <= _broadcast_limit(table) else table
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -45,3 +66,52 @@ def look_up(rows: DataFrame, table: DataFrame, key: Column) -> tuple[DataFrame,
     name = unused_name(rows, "found")
     packed = table.select(F.struct("*").alias(name))
     return rows.join(packed, key == F.col(name)["key"], "left"), F.col(name)
+
+
+def _place_in_filter(key: Column, n_words: int) -> tuple[Column, Column]:
+    """The number of a key's word, and the bits that it sets there."""
+    hashed = F.xxhash64(key)
+    places = (F.shiftright(hashed, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % n_words
+    return word, reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
+
+def _screen(
+    rows: DataFrame, key: Column, table: DataFrame, on: str, row_bytes: Column | int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """`table` ready to join, the rows whose `key` may be in its column `on`, and the other rows."""
+    table, limit = materialize(table), _broadcast_limit(table)
+    n_keys, size = _rows_and_bytes(table, row_bytes)
+    if size <= limit:
+        return F.broadcast(table), rows, rows.limit(0)
+    n_words = min(math.ceil(n_keys / _KEYS_PER_WORD), limit // _BYTES_PER_WORD)
+    if n_keys > n_words * _MAX_KEYS_PER_WORD:
+        return table, rows, rows.limit(0)
+    word, mask = _place_in_filter(F.col(on), n_words)
+    words = table.groupBy(word).agg(F.bit_or(mask)).toDF("key", "bits")
+    word, mask = _place_in_filter(key, n_words)
+    rows, found = look_up(rows, F.broadcast(materialize(words)), word)
+    passes = found["bits"].bitwiseAND(mask).eqNullSafe(mask)
+    return table, rows.where(passes).drop(found), rows.where(~passes).drop(found)
+
+
+def join_sparse(
+    rows: DataFrame, table: DataFrame, on: str, row_bytes: Column | int, how: str = "inner"
+) -> DataFrame:
+    """An `inner`, `left` or `left_semi` join with a table that few of the rows have a partner in.
+
+    The column `on` must have the same type on both sides, since types hash differently.
+    """
+    table, possible, others = _screen(rows, F.col(on), table, on, row_bytes)
+    joined = possible.join(table, on, how)
+    return joined.unionByName(others, allowMissingColumns=True) if how == "left" else joined
+
+
+def look_up_documents(
+    documents: DataFrame, table: DataFrame, row_bytes: Column | int
+) -> tuple[DataFrame, Column]:
+    """`look_up` by `document_key`, in a table that few of the documents have a partner in."""
+    table, possible, others = _screen(documents, document_key(), table, "key", row_bytes)
+    rows, found = look_up(possible, table, document_key())
+    return rows.union(others.select("*", F.lit(None))), found

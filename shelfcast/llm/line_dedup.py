@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bind, indices
 from shelfcast.llm.batches import bounds_of, column_function, map_partitions, owners, text_slices
-from shelfcast.llm.joins import DOCUMENT_KEY_TYPE, broadcast_if_small, document_key, look_up
+from shelfcast.llm.joins import DOCUMENT_KEY_TYPE, document_key, join_sparse, look_up_documents
 from shelfcast.llm.words import SpanHashes, Words
 from shelfcast.sources.workspace import materialize
 
@@ -62,14 +62,18 @@ def _place() -> Column:
 
 def _by_document(places: DataFrame) -> DataFrame:
     """The `line_nos` of every `key`. One document bounds each list."""
-    lists = places.groupBy("place.key").agg(F.collect_set("place.line_no").alias("line_nos"))
-    return broadcast_if_small(lists, 128 + 4 * F.size("line_nos"))
+    return places.groupBy("place.key").agg(F.collect_set("place.line_no").alias("line_nos"))
+
+
+def _list_bytes() -> Column:
+    """What a row of `_by_document` takes in a hash table."""
+    return 128 + 4 * F.size("line_nos")
 
 
 def _shared(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose hash in `column` occurs more than once."""
     repeated = rows.groupBy(column).count().where(F.col("count") > 1).select(column)
-    return rows.join(broadcast_if_small(repeated, row_bytes=40), column, "left_semi")
+    return join_sparse(rows, repeated, column, row_bytes=40, how="left_semi")
 
 
 @dataclass(frozen=True)
@@ -97,7 +101,7 @@ class LineDedup:
         through, except that `count_column` replaces one of its name. No rows give no rows.
         """
         dropped = _by_document(self.repeated_lines(documents))
-        rows, found = look_up(documents, dropped, document_key())
+        rows, found = look_up_documents(documents, dropped, _list_bytes())
 
         def remaining(lines: Column) -> Column:
             kept = F.array_except(indices(F.lit(0), F.size(lines)), found["line_nos"])
@@ -119,7 +123,7 @@ class LineDedup:
             .agg(F.min("place").alias("first"), F.count("*").alias("n"))
             .where(F.col("n") > 1)
         )
-        lines = lines.join(broadcast_if_small(firsts.drop("n"), row_bytes=160), "digest", "left")
+        lines = join_sparse(lines, firsts.drop("n"), "digest", row_bytes=160, how="left")
         is_repeat = F.col("place") != F.coalesce("first", "place")
         anchors = lines.where(~is_repeat).select("place", F.explode("anchors").alias("anchor"))
         suspects = self._fetch(_shared(anchors, "anchor"), texts)
@@ -171,7 +175,7 @@ class LineDedup:
                 "line_nos", lambda n: F.struct(n.alias("line_no"), lines[n].alias("line"))
             )
 
-        wanted = texts.join(_by_document(places), "key")
+        wanted = join_sparse(texts, _by_document(places), "key", _list_bytes())
         lines = wanted.select("key", F.inline(bind(F.split("text", "\n"), pick)))
         return materialize(lines.select(_place(), "line").distinct())
 

@@ -43,6 +43,13 @@ def test_lines_within_the_bound_of_an_earlier_one_go(spark, configure, monkeypat
     assert has_extras(rows)
 
 
+def test_results_too_large_to_broadcast_lose_no_line(spark, configure):
+    configure(BROADCAST_SETTING, "2000")
+    texts = _texts()
+    rows = sorted(LineDedup().apply(documents(spark, enumerate(texts))).collect())
+    assert [row.text for row in rows] == by_hand.without_repeated_lines(texts) and has_extras(rows)
+
+
 def test_odd_ids_repeated_rows_and_very_long_lines(spark):
     rng = random.Random(16)
     long = prose(rng, 50_000)
