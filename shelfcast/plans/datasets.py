@@ -12,12 +12,15 @@ from shelfcast.operators.panel import fill_events
 from shelfcast.plans.inputs import panel_cutoff, read_panel, read_series
 from shelfcast.plans.reporting import report
 from shelfcast.sources.datasets import Dataset
-from shelfcast.sources.tables import read_table
-from shelfcast.sources.workspace import job_folder, materialize
+from shelfcast.sources.tables import read_table, table_bytes
+from shelfcast.sources.workspace import job_folder, materialize, materialized
 
 # Days between the last training day and the first day forecast, left to planners.
 PLANNING_GAP = 7
 
+# CSV sets take 20 to 80 times a Parquet panel's bytes. Those of a larger panel are gzipped.
+PLAIN_CSV_PANEL_BYTES = 16 * 2**20
+
 _SPLIT_LABELS = ("set_name", "strict_set_name", "inner_set_name")
 
 
@@ -26,6 +29,11 @@ def _contents() -> list[Column]:
     return [F.count("*").alias("n_rows"), *splits.date_span(), demand_sum]
 
 
+def _csv_dataset(spark: SparkSession, data_dir: str, folder: str) -> Dataset:
+    is_large = table_bytes(spark, data_dir, "demand_panel") > PLAIN_CSV_PANEL_BYTES
+    return Dataset(spark, folder, compress=is_large)
+
+
 def publish_feature_sets(
     spark: SparkSession,
     data_dir: str,
@@ -35,11 +43,12 @@ def publish_feature_sets(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish the feature table as the CSV sets full, train and test, and summarise the files."""
-    features = materialize(feature_table(read_series(spark, data_dir), horizon))
-    part = splits.set_name(splits.last_training_day(features, horizon + gap))
-    report("feature sets", splits.set_bounds(features.withColumn("set_name", part), ["set_name"]))
-    dataset = Dataset(spark, f"{job_folder(spark, output_dir)}/feature_dataset")
-    dataset.publish(features.withColumn("set_name", F.explode(F.array(F.lit("full"), part))))
+    dataset = _csv_dataset(spark, data_dir, f"{job_folder(spark, output_dir)}/feature_dataset")
+    with materialized(feature_table(read_series(spark, data_dir), horizon)) as features:
+        part = splits.set_name(splits.last_training_day(features, horizon + gap))
+        parts = features.withColumn("set_name", part)
+        report("feature sets", splits.set_bounds(parts, ["set_name"]))
+        dataset.publish(features.withColumn("set_name", F.lit("full")).unionByName(parts))
     checksum = F.sum("rolling_std_t180").alias("rolling_std_t180_sum")
     return dataset.read().groupBy("set_name", "id").agg(*_contents(), checksum)
 
