@@ -56,6 +56,7 @@ def test_sizing_can_be_turned_off(session, panel):
     "name",
     [
         "condition_series",
+        "identify_panel_series",
     ],
 )
 def test_jobs_get_more_tasks_and_keep_their_rows(spark, session, panel, name):
