@@ -66,7 +66,7 @@ def publish_forecast_dataset(
     sets = read_table(spark, data_dir, "demand_panel").rollup(set_name)
     sizes = sets.agg(F.count_distinct("id").alias("n_series"), *splits.date_span())
     report("dataset", sizes.fillna("all"))
-    dataset = Dataset(spark, f"{job_folder(spark, output_dir)}/forecast_dataset")
+    dataset = _csv_dataset(spark, data_dir, f"{job_folder(spark, output_dir)}/forecast_dataset")
     dataset.publish(fill_events(read_panel(spark, data_dir)).drop("day").select(set_name, "*"))
     return dataset.read()
 

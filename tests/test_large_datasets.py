@@ -23,3 +23,11 @@ def test_large_feature_sets_are_gzipped_csv(spark, awkward_data, output, monkeyp
     gzipped = datasets.publish_feature_sets(spark, awkward_data, output_dir=output)
     assert_same_rows(gzipped, plain)
     assert len(_gzipped_rows(output)) == frame(plain).n_rows.sum() > 0
+
+
+def test_a_large_forecast_dataset_is_gzipped_csv(spark, awkward_data, output, monkeypatch):
+    plain = datasets.publish_forecast_dataset(spark, awkward_data)
+    monkeypatch.setattr(datasets, "PLAIN_CSV_PANEL_BYTES", 0)
+    gzipped = datasets.publish_forecast_dataset(spark, awkward_data, output_dir=output)
+    assert_same_rows(gzipped, plain)
+    assert len(_gzipped_rows(output)) == plain.count() > 0
