@@ -58,12 +58,17 @@ def on_days(rows: DataFrame, days: Sequence[dt.date]) -> DataFrame:
     return rows.where(F.col("date").isin(*map(date_literal, days)))
 
 
+def touched_days(arrived: DataFrame) -> dict[dt.date, int]:
+    """The days that occur in `arrived`, each with its `MONTH`."""
+    return dict(arrived.select("date", MONTH).distinct().collect())
+
+
 def merge_into(table: StoredTable, arrived: DataFrame, **also: Column) -> dict[dt.date, int]:
     """Upsert the winners into a table partitioned by `MONTH`; return the touched days' months.
 
     Only the stored rows of those days are read, and only one row per arrived key is written.
     """
-    touched = dict(arrived.select("date", MONTH).distinct().collect())
+    touched = touched_days(arrived)
     if table.exists():
         arrived = settle(arrived, on_days(table.read(touched.values()), list(touched)), **also)
     table.upsert(arrived, DAY_KEYS)
@@ -76,16 +81,17 @@ def refreshed_features(winners: DataFrame, stored: DataFrame, horizon: int = HOR
     Features only look back, so earlier rows and series without a winner need no change. Of those
     earlier rows, only as many take part as the longest window reaches.
     """
-    unchanged = (
-        stored.select(*winners.columns)
-        .join(winners.select("id").distinct(), "id", "left_semi")
-        .join(winners, DAY_KEYS, "left_anti")
-    )
+    earlier = stored.select(*winners.columns).join(winners.select("id").distinct(), "id", "semi")
+    # A day's winner sorts ahead of the stored row that it replaces, which spares a join by day.
+    winners_first = by_series().orderBy("date", F.desc("is_winner"))
+    last_won = F.max(F.when(F.col("is_winner"), F.col("date"))).over(winners_first)
     first_winner = F.min(F.when(F.col("is_winner"), F.col("row_no"))).over(Window.partitionBy("id"))
     history = (
         winners.withColumn("is_winner", F.lit(True))
-        .unionByName(unchanged, allowMissingColumns=True)
-        .withColumn("row_no", F.row_number().over(by_series()))
+        .unionByName(earlier, allowMissingColumns=True)
+        .withColumn("was_won", last_won.eqNullSafe(F.col("date")))
+        .where(F.col("is_winner") | ~F.col("was_won"))
+        .withColumn("row_no", F.row_number().over(winners_first))
         .select(*winners.columns, (F.col("row_no") - first_winner).alias("since_change"))
         .where(F.col("since_change") >= -lookback(horizon))
     )

@@ -104,8 +104,10 @@ def refresh_demand_features(
     if not table.exists():
         features = block.add_to(read_series(spark, data_dir, "demand", "sell_price"))
         table.overwrite(feed.with_month(feed.as_counts(features)).hint("rebalance", feed.MONTH))
-    stored = table.read()
-    winners = materialize(feed.settle(_read_feed(spark, data_dir, folder), stored))
-    refreshed = materialize(feed.refreshed_features(winners, stored, horizon))
+    arrived = _read_feed(spark, data_dir, folder)
+    touched = feed.touched_days(arrived)
+    contested = feed.on_days(table.read(touched.values()), list(touched))
+    winners = materialize(feed.settle(arrived, contested))
+    refreshed = materialize(feed.refreshed_features(winners, table.read(), horizon))
     table.upsert(refreshed, feed.DAY_KEYS)
     return refreshed.select(*feed.DAY_KEYS, "demand", "sell_price", *block.features)
