@@ -18,7 +18,8 @@ SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 def panel(tmp_path_factory) -> str:
     demands = {f"item{n}": [(n + day * day) % 11 for day in range(130)] for n in range(60)}
     rows = [row for item, sold in demands.items() for row in panel_rows(series_names(item), sold)]
-    return write_tables(tmp_path_factory.mktemp("panel"), demand_panel=rows + rows[:200])
+    tables = {"demand_panel": rows + rows[:200], "demand_feed": [], "score_requests": []}
+    return write_tables(tmp_path_factory.mktemp("panel"), **tables)
 
 
 @pytest.fixture
@@ -57,6 +58,7 @@ def test_sizing_can_be_turned_off(session, panel):
     [
         "condition_series",
         "identify_panel_series",
+        "condition_score_requests",
     ],
 )
 def test_jobs_get_more_tasks_and_keep_their_rows(spark, session, panel, name):
