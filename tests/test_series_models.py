@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shelfcast.models import arima
 from shelfcast.plans.series_forecasts import additive_seasonal_forecast, arima_forecast
 from shelfcast.sources.stored import StoredTable
 from tests import awkward
@@ -114,3 +115,13 @@ def test_additive_components_keep_their_rules(spark, awkward_data):
     assert (weekdays.nunique() == 1).all()
     np.testing.assert_allclose(weekdays.first().groupby("id").sum(), 0, atol=1e-9)
     assert (parts.event_effect[parts.date == day(awkward.N_PANEL_DAYS)] == 0).all()
+
+
+def test_series_of_similar_length_share_their_inverse_filters(monkeypatch):
+    monkeypatch.setattr(arima, "_INVERSE_SPECTRA", {})
+    for n_days in (128, 200, 255):
+        values = np.random.default_rng(n_days).normal(size=n_days)
+        undone = arima._undo_moving_averages(values)
+        undone[:, 1:] += arima._MA_GRID[:, None] * undone[:, :-1]
+        np.testing.assert_allclose(undone - values, 0, atol=1e-12)
+    assert list(arima._INVERSE_SPECTRA) == [512]
