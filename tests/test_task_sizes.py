@@ -60,6 +60,7 @@ def test_sizing_can_be_turned_off(session, panel):
         "identify_panel_series",
         "condition_score_requests",
         "impute_series_values",
+        "upsert_demand_feed",
     ],
 )
 def test_jobs_get_more_tasks_and_keep_their_rows(spark, session, panel, name):
