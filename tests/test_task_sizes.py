@@ -64,6 +64,7 @@ def test_sizing_can_be_turned_off(session, panel):
         "demand_lag_features",
         "drop_short_series",
         "price_features",
+        "panel_series_summary",
     ],
 )
 def test_jobs_get_more_tasks_and_keep_their_rows(spark, session, panel, name):
