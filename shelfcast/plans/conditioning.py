@@ -9,7 +9,7 @@ from shelfcast.defaults import HORIZON, MIN_HISTORY
 from shelfcast.functions.dates import year_positions
 from shelfcast.functions.numeric import flag
 from shelfcast.operators import conditioning
-from shelfcast.operators.categories import Vocabulary
+from shelfcast.operators.categories import Vocabulary, combination_counts
 from shelfcast.operators.conditioning import Imputation
 from shelfcast.operators.panel import fill_events
 from shelfcast.operators.requests import check_requests, request_records
@@ -17,6 +17,7 @@ from shelfcast.operators.series import series_id
 from shelfcast.operators.splits import up_to
 from shelfcast.plans.inputs import panel_cutoff, read_panel, read_series
 from shelfcast.plans.reporting import report, set_aside
+from shelfcast.sources.schemas import ID_COLUMNS
 from shelfcast.sources.stored import StoredTable, store
 from shelfcast.sources.tables import read_requests, read_table
 from shelfcast.sources.workspace import job_folder, materialize
@@ -89,12 +90,15 @@ def category_codes(
     folder = job_folder(spark, output_dir)
     panel = fill_events(read_table(spark, data_dir, "demand_panel"))
     texts = [name for name, data_type in panel.dtypes if data_type == "string"]
-    vocabulary = Vocabulary.learn(panel, texts).save(f"{folder}/category_codes")
+    groups = [list(ID_COLUMNS), [name for name in texts if name not in ID_COLUMNS]]
+    vocabulary = Vocabulary.learn(combination_counts(panel, groups), texts)
+    vocabulary = vocabulary.save(f"{folder}/category_codes")
     codes = vocabulary.codes
     # Repeats matter to the counts but not to the codes, so the panel is shuffled only once.
     coded = vocabulary.encode(panel.distinct(), {name: name for name in texts})
-    cells = store(coded, f"{folder}/coded_panel").unpivot([], texts, "column_name", "code")
-    counts = cells.groupBy("column_name", "code").agg(F.count("*").alias("n_rows"))
+    combinations = combination_counts(store(coded, f"{folder}/coded_panel"), groups)
+    cells = combinations.unpivot("n_rows", texts, "column_name", "code")
+    counts = cells.groupBy("column_name", "code").agg(F.sum("n_rows").alias("n_rows"))
     return codes.join(counts, ["column_name", "code"]).select(*codes.columns, "n_rows")
 
 
