@@ -67,6 +67,7 @@ def test_sizing_can_be_turned_off(session, panel):
         "panel_series_summary",
         "series_time_index",
         "multi_round_splits",
+        "additive_seasonal_forecast",
     ],
 )
 def test_jobs_get_more_tasks_and_keep_their_rows(spark, session, panel, name):
