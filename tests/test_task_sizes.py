@@ -68,6 +68,7 @@ def test_sizing_can_be_turned_off(session, panel):
         "series_time_index",
         "multi_round_splits",
         "additive_seasonal_forecast",
+        "revenue_features",
     ],
 )
 def test_jobs_get_more_tasks_and_keep_their_rows(spark, session, panel, name):
