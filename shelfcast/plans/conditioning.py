@@ -13,7 +13,7 @@ from shelfcast.operators.categories import Vocabulary, combination_counts
 from shelfcast.operators.conditioning import Imputation
 from shelfcast.operators.panel import fill_events
 from shelfcast.operators.requests import check_requests, request_records
-from shelfcast.operators.series import series_id
+from shelfcast.operators.series import gather_series, series_id
 from shelfcast.operators.splits import up_to
 from shelfcast.plans.inputs import panel_cutoff, read_panel, read_series
 from shelfcast.plans.reporting import report, set_aside
@@ -95,7 +95,9 @@ def category_codes(
     vocabulary = vocabulary.save(f"{folder}/category_codes")
     codes = vocabulary.codes
     # Repeats matter to the counts but not to the codes, so the panel is shuffled only once.
-    coded = vocabulary.encode(panel.distinct(), {name: name for name in texts})
+    of_series, of_days = ({name: name for name in group} for group in groups)
+    days = vocabulary.encode(gather_series(panel), of_series).select(*ID_COLUMNS, F.inline("days"))
+    coded = vocabulary.encode(days, of_days).select(*panel.columns)
     combinations = combination_counts(store(coded, f"{folder}/coded_panel"), groups)
     cells = combinations.unpivot("n_rows", texts, "column_name", "code")
     counts = cells.groupBy("column_name", "code").agg(F.sum("n_rows").alias("n_rows"))
