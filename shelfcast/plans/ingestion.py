@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.defaults import HORIZON
 from shelfcast.operators import csv_lines, feed
 from shelfcast.operators.features import history_features
-from shelfcast.plans.inputs import read_panel, read_series
+from shelfcast.plans.inputs import read_series
 from shelfcast.plans.reporting import set_aside
 from shelfcast.sources.datasets import training_file_names
 from shelfcast.sources.schemas import DEMAND_PANEL
@@ -79,7 +79,9 @@ def upsert_demand_feed(
     folder = job_folder(spark, output_dir)
     history = StoredTable(spark, f"{folder}/demand_history", [feed.MONTH])
     if not history.exists():
-        panel = feed.with_month(feed.as_counts(read_panel(spark, data_dir, "demand", "sell_price")))
+        # A series' days lie side by side, so the files and every later shuffle compress well.
+        days = read_series(spark, data_dir, "demand", "sell_price")
+        panel = feed.with_month(feed.as_counts(days))
         history.overwrite(panel.withColumn("in_panel", F.lit(True)).hint("rebalance", feed.MONTH))
     arrived = _read_feed(spark, data_dir, folder).withColumn("in_panel", F.lit(False))
     feed.merge_into(history, arrived, in_panel=F.bool_or("in_panel"))
