@@ -9,9 +9,11 @@ from shelfcast.functions.numeric import sum_or_zero
 from shelfcast.operators import splits
 from shelfcast.operators.features import feature_table
 from shelfcast.operators.panel import fill_events
+from shelfcast.operators.series import gather_series
 from shelfcast.plans.inputs import panel_cutoff, read_panel, read_series
 from shelfcast.plans.reporting import report
 from shelfcast.sources.datasets import Dataset
+from shelfcast.sources.schemas import ID_COLUMNS
 from shelfcast.sources.tables import read_table, table_bytes
 from shelfcast.sources.workspace import job_folder, materialize, materialized
 
@@ -107,7 +109,10 @@ def multi_round_splits(
     cutoffs = splits.stepped_cutoffs(panel_cutoff(spark, data_dir), n_rounds, horizon)
     wanted = cutoffs if only_round is None else {only_round: cutoffs[only_round]}
     dataset = Dataset(spark, f"{job_folder(spark, output_dir)}/round_dataset", file_format)
-    rows = splits.round_sets(read_panel(spark, data_dir), wanted, horizon)
+    panel = read_table(spark, data_dir, "demand_panel").where(F.isnotnull("date"))
+    # Whole series in date order take a fraction of the space, and every round repeats them.
+    days = gather_series(panel).select(*ID_COLUMNS, F.inline(F.sort_array("days")))
+    rows = splits.round_sets(days.select(*panel.columns), wanted, horizon)
     dataset.publish_rounds(rows, only=only_round)
     cutoff = F.element_at(F.array(*map(date_literal, cutoffs.values())), F.col("round_no"))
     keys = ("round_no", "set_name", "id", cutoff.alias("cutoff"))
