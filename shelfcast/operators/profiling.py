@@ -63,14 +63,18 @@ def head_and_tail(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
 def series_summary(panel: DataFrame) -> DataFrame:
     """One row: the panel's size and span, and whether ids and store-item pairs match one to one."""
     names = ("id", "store_id", "item_id")
+    # Days are told apart as bits, 64 to a word, so that no task keeps an entry for every row.
+    day = F.unix_date("date")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.zeroifnull(day).bitwiseAND(63))
     series = (
-        panel.groupBy(*names, "date", "demand")
-        .count()
+        panel.groupBy(*names, F.shiftright(day, 6), "demand")
+        .agg(F.count("*").alias("n_rows"), F.bit_or(bit).alias("days"), *date_span())
         .groupBy(*names)
         .agg(
-            F.sum("count").alias("n_rows"),
-            F.count("*").alias("n_days"),
-            *date_span(),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum(F.bit_count("days")).alias("n_days"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
             F.min("demand").alias("min_demand"),
             F.max("demand").alias("max_demand"),
         )
